@@ -39,16 +39,17 @@ def clean_bill(bill: DataFrame) -> DataFrame:
 
 def clean_project(usage: DataFrame) -> DataFrame:
     """Usage sheet rows: 'project' renamed to project_id, text cleaned, NaN shares null."""
+    if "project_id" in usage.columns and "project" not in usage.columns:
+        usage = usage.withColumnRenamed("project_id", "project")
     df = require_columns(usage, C.USAGE_REQUIRED, "project usage")
-    if "project_id" not in df.columns:
-        df = df.withColumnRenamed("project", "project_id")
+    df = df.withColumnRenamed("project", "project_id")
     df = df.withColumns({c: clean_text(c) for c in C.USAGE_TEXT})
     df = df.withColumn(C.SHARE, nan_to_null(C.SHARE))
     return df.withColumn("project_key_provider_sku", composite_key(*C.KEY))
 
 
 def is_clean_usage(df: DataFrame) -> bool:
-    return "project_key_provider_sku" in df.columns
+    return "project_id" in df.columns and "project" not in df.columns
 
 
 def is_clean_bill(df: DataFrame) -> bool:
