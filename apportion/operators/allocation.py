@@ -85,7 +85,8 @@ def allocation_ledger(coverage: DataFrame, usage: DataFrame, hot: DataFrame | No
     when one key is huge.  Never sum the bill amount over this table: a line
     repeats once per usage row.
     """
-    bill_cols = [*C.LINEAGE, *C.BILL_TEXT, C.AMOUNT, C.WEIGHT, FLAG]
+    lineage = [c for c in C.LINEAGE if c in coverage.columns]
+    bill_cols = [*lineage, *C.BILL_TEXT, C.AMOUNT, C.WEIGHT, FLAG]
     bill_side = coverage.select(*bill_cols)
     pairs = salted_join(
         _usage_side(usage), bill_side.where(F.col(C.WEIGHT).isNotNull()), C.KEY, hot,
