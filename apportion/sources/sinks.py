@@ -9,10 +9,21 @@ write replaces what was there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+# Nulls are written as nothing, empty strings as "".  On reading, a quoted empty
+# field first becomes a private marker (so it is not taken for null) and then ''.
+_EMPTY_MARKER = "\u0000empty\u0000"
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
-READ_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": ""}
+READ_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "",
+    "emptyValue": _EMPTY_MARKER,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -26,7 +37,15 @@ def write_record(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a published CSV folder with its known schema (no inference pass)."""
-    return spark.read.options(**READ_CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**READ_CSV_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -83,8 +83,8 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
     bill = cleaning.clean_bill(bill_rows).select(
         *C.KEY,
         F.lit("bill").alias("kind"),
-        F.lit(None).cast("string").alias("project_id"),
-        F.lit(None).cast("string").alias("region"),
+        F.lit("").alias("project_id"),
+        F.lit("").alias("region"),
         F.col(C.AMOUNT).alias("amount"),
         F.lit(None).cast("double").alias("share"),
     )
