@@ -13,7 +13,10 @@ from apportion.operators import (
     controls_sql,
     metrics_sql,
     reports_sql,
+    versions_sql,
 )
+from apportion.plans import runs
+from apportion.streaming import ingest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -78,6 +81,14 @@ CASES = {
     "source_notes": (jobs.source_notes, controls_sql.SOURCE_NOTES_SQL, {}),
     "export_cross_check": (jobs.export_cross_check, controls_sql.EXPORT_CROSS_CHECK_SQL, {}),
     "file_control_totals": (jobs.file_control_totals, controls_sql.FILE_CONTROL_TOTALS_SQL, {}),
+    "load_sources": (runs.load_sources_job, controls_sql.LOAD_SOURCES_SQL, {}),
+    "stream_ingest_bill": (ingest.stream_ingest_bill_job, versions_sql.INGESTED_BILL_SQL, {}),
+    "stream_ingest_usage": (ingest.stream_ingest_usage_job, versions_sql.INGESTED_USAGE_SQL, {}),
+    "merge_latest_bill": (runs.merge_latest_bill_job, versions_sql.LATEST_BILL_SQL, {}),
+    "merge_latest_usage": (runs.merge_latest_usage_job, versions_sql.LATEST_USAGE_SQL, {}),
+    "project_emissions_latest": (runs.project_emissions_latest_job, versions_sql.PROJECT_EMISSIONS_LATEST_SQL, {}),
+    "allocation_run": (runs.allocation_run_job, metrics_sql.PORTFOLIO_SUMMARY_SQL, {}),
+    "publish_marts": (runs.publish_marts_job, metrics_sql.PORTFOLIO_SUMMARY_WIDE_SQL, {}),
 }
 
 FOLDERS = ("odd", "sf0.001")
