@@ -147,6 +147,11 @@ def orphan_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.orphan_share(a.bill, a.stats)
 
 
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    a = allocation_of(spark, source_dir)
+    return audit.orphan_keys(a.bill, a.stats)
+
+
 def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     a = allocation_of(spark, source_dir)
     return audit.source_audit(a.bill, a.usage, a.stats)
@@ -223,6 +228,10 @@ def product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.category_mix(allocation_of(spark, source_dir).bill, "product_category")
 
 
+def provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return metrics.category_coverage(allocation_of(spark, source_dir).coverage, "provider")
+
+
 def usage_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.category_coverage(allocation_of(spark, source_dir).coverage, "usage_category")
 

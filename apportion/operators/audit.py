@@ -225,5 +225,9 @@ def approx_source_audit(bill: DataFrame, usage: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def key_usage_rows(stats: DataFrame) -> DataFrame:
-    return stats.select(*C.KEY, USAGE_ROWS)
+def orphan_keys(bill: DataFrame, stats: DataFrame) -> DataFrame:
+    """Usage keys absent from the bill, with their usage rows and share, largest share first."""
+    orphans = stats.join(bill.select(*C.KEY).distinct(), list(C.KEY), "left_anti")
+    return orphans.select(
+        *C.KEY, F.col(USAGE_ROWS).alias("usage_rows"), F.col(C.WEIGHT).alias("total_project_share_for_sku")
+    ).orderBy(F.desc("total_project_share_for_sku"), *C.KEY)

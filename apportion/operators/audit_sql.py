@@ -125,6 +125,14 @@ FROM usage u ANTI JOIN bill_keys b
   ON u.provider = b.provider AND u.sku_description = b.sku_description
 """
 
+ORPHAN_KEYS_SQL = SOURCES + "," + _KEY_SETS + """
+SELECT u.provider, u.sku_description, count(*) AS usage_rows,
+       coalesce(sum(u.project_share_of_total), 0) AS total_project_share_for_sku
+FROM usage u ANTI JOIN bill_keys b
+  ON u.provider = b.provider AND u.sku_description = b.sku_description
+GROUP BY u.provider, u.sku_description
+"""
+
 
 SOURCE_AUDIT_SQL = SOURCES + "," + _KEY_PROFILE + "," + _PROJECT_REGIONS + "," + _COLLAPSED + "," + _KEY_SETS + """,
 grain AS (

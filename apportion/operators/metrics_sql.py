@@ -49,6 +49,7 @@ FROM coverage GROUP BY {category}
 USAGE_MIX_SQL = _mix("usage_category")
 PRODUCT_MIX_SQL = _mix("product_category")
 USAGE_COVERAGE_SQL = _coverage("usage_category")
+PROVIDER_COVERAGE_SQL = _coverage("provider")
 PRODUCT_COVERAGE_SQL = _coverage("product_category")
 
 _REGIONS = """,
