@@ -267,11 +267,22 @@ class Allocation:
         return self.stats.select(*C.KEY, C.WEIGHT)
 
     @cached_property
-    def hot(self) -> DataFrame:
+    def hot(self) -> DataFrame | None:
+        """Hot usage keys with their salt counts, or None when no key is hot.
+
+        Evaluated once, when first needed: a small job over the per-key counts.
+        The list holds at most ``1 / hot_share`` keys by construction, so it comes
+        back as a local table that every salted join broadcasts; when it is empty
+        the joins are planned without salting at all.
+        """
         policy = self.settings.skew
-        return hot_keys(
+        lazy = hot_keys(
             self.stats, C.KEY, USAGE_ROWS, hot_share=policy.hot_share, rows_per_task=policy.rows_per_task
         )
+        rows = lazy.collect()
+        if not rows:
+            return None
+        return self.bill.sparkSession.createDataFrame(rows, lazy.schema)
 
     @cached_property
     def coverage(self) -> DataFrame:

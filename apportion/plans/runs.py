@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,30 @@ TABLE_OUTPUTS = (
 RECORD_OUTPUTS = ("source_audit", "source_notes", "calculation_summary")
 
 
-def materialize(a: Allocation) -> Allocation:
-    """Checkpoint the tables every output reuses: key weights, flagged bill, project totals."""
-    ensure_checkpointing(a.bill.sparkSession)
-    a.__dict__["stats"] = a.stats.checkpoint()
-    a.__dict__["coverage"] = a.coverage.checkpoint()
-    a.__dict__["emissions"] = a.emissions.checkpoint()
+def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "emissions")) -> Allocation:
+    """Compute the tables several outputs reuse (key weights, flagged bill, project totals) once.
+
+    They are persisted in memory and on local disk, so every later output and
+    subquery reads them instead of recomputing the joins.  Their lineage is short
+    (scan, aggregate, join, aggregate), so a partition lost with an executor is
+    recomputed from it.  Call :func:`release` when the run is done.
+    """
+    for name in ("stats", "coverage", "emissions"):
+        if name in parts:
+            cached = getattr(a, name).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.count()
+            a.__dict__[name] = cached
     return a
 
 
+def release(a: Allocation) -> None:
+    """Drop what :func:`materialize` persisted."""
+    for name in ("stats", "coverage", "emissions"):
+        df = a.__dict__.get(name)
+        if df is not None and df.is_cached:
+            df.unpersist()
+
+
 def build_outputs(a: Allocation, raw_bill: DataFrame, raw_usage: DataFrame) -> dict[str, DataFrame]:
     """The twelve output tables and three records of a run, as lazy DataFrames."""
     s = a.settings
@@ -125,10 +141,14 @@ def allocation_run(
     Returns (portfolio summary, written outputs).
     """
     a = materialize(Allocation.of(bill, usage, settings))
-    a.check_reconciled()
-    outputs = build_outputs(a, bill, usage)
-    written = publish_outputs(spark, outputs, output_dir)
-    return outputs["portfolio_summary"], written
+    try:
+        a.check_reconciled()
+        outputs = build_outputs(a, bill, usage)
+        written = publish_outputs(spark, outputs, output_dir)
+        summary = sinks.read_csv(spark, f"{output_dir.rstrip('/')}/portfolio_summary", outputs["portfolio_summary"].schema)
+    finally:
+        release(a)
+    return summary, written
 
 
 MART_NAMES = (
@@ -190,6 +210,7 @@ def publish_marts(
     publish("mart_region_proxy_intensity", metrics.region_intensity(a))
     publish("mart_growth_targets", metrics.growth_targets_wide(a))
     tests = publish("data_test_results", checks.data_tests(a))
+    release(a)
     return portfolio_mart, tests
 
 
@@ -338,7 +359,10 @@ def merge_into_curated(spark: SparkSession, incoming: DataFrame, curated_path: s
     except AnalysisException:
         existing = None
     ensure_checkpointing(spark)
-    winners = versions.merge_latest(existing, incoming).checkpoint()
+    # Cut the lineage to the curated files before overwriting their partitions.
+    staged = versions.merge_latest(existing, incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = staged.checkpoint(eager=True)
+    staged.unpersist()
     (
         winners.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -364,8 +388,11 @@ def project_emissions_latest(
     """Project emissions over each workbook's latest export only, reconciled, then written."""
     a = Allocation.of(curated_bill(spark, bill, bill_path), curated_usage(spark, usage, usage_path))
     a = materialize(a)
-    a.check_reconciled()
-    a.emissions.write.mode("overwrite").parquet(out_path)
+    try:
+        a.check_reconciled()
+        a.emissions.write.mode("overwrite").parquet(out_path)
+    finally:
+        release(a)
     return spark.read.parquet(out_path)
 
 
