@@ -174,19 +174,51 @@ SOURCE_AUDIT_COLUMNS = (
 )
 
 
+def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
+    """Every per-row bill metric of the audit in one scan: grain counts, amounts, near duplicates."""
+    amount = F.col(C.AMOUNT)
+    collapsed = [collapse_whitespace(c) for c in C.BILL_TEXT]
+    return bill.agg(
+        F.count(F.lit(1)).alias("bill_rows"),
+        F.count_distinct("sku_description").alias("bill_unique_sku_descriptions"),
+        F.count_distinct("provider", "sku_description").alias("bill_unique_provider_sku"),
+        F.count_distinct("provider", "sku_description", "product_category").alias("bill_unique_provider_sku_product"),
+        F.count_distinct(*C.BILL_TEXT).alias("bill_unique_full_grain"),
+        F.count_if(amount == 0).alias("bill_zero_emission_rows"),
+        F.count_if(amount <= F.lit(micro)).alias("bill_micro_rows_leq_1e_6"),
+        sum0(amount).alias("bill_total_kg"),
+        (F.count(F.lit(1)) - F.count_distinct(*collapsed)).alias("whitespace_only_near_duplicate_full_grain_groups"),
+    )
+
+
+def key_sets(bill: DataFrame, stats: DataFrame) -> DataFrame:
+    """Key overlap counts and the orphan share from one full outer join of the key sets."""
+    bill_keys = bill.select(*C.KEY).distinct().withColumn("_in_bill", F.lit(True))
+    both = bill_keys.join(stats.select(*C.KEY, C.WEIGHT), list(C.KEY), "full_outer")
+    in_bill, in_usage = F.col("_in_bill").isNotNull(), F.col(C.WEIGHT).isNotNull()
+    return both.agg(
+        F.count_if(in_bill & in_usage).alias("exact_overlap_provider_sku"),
+        F.count_if(in_bill & ~in_usage).alias("bill_only_provider_sku"),
+        F.count_if(~in_bill & in_usage).alias("project_only_provider_sku"),
+        sum0(F.when(~in_bill, F.col(C.WEIGHT))).alias("project_only_share_total"),
+    )
+
+
 def source_audit(bill: DataFrame, usage: DataFrame, stats: DataFrame | None = None, micro: float = C.MICRO_AMOUNT) -> DataFrame:
-    """The 23-metric audit record of both sources, as one row."""
+    """The 23-metric audit record of both sources, as one row.
+
+    One pass per grain: the bill rows, the bill keys, the usage rows, the usage
+    projects and the two key sets; the one-row results are combined through
+    scalar subqueries.
+    """
     stats = stats if stats is not None else key_stats(usage)
     parts = [
         audit_key_multiplicity(bill),
-        audit_amounts(bill, micro),
         audit_usage(usage),
         audit_region_stability(usage),
-        key_overlap(bill, stats),
-        orphan_share(bill, stats),
-        audit_near_duplicates(bill),
+        key_sets(bill, stats),
     ]
-    base = audit_grain(bill)
+    base = bill_profile(bill, micro)
     for part in parts:
         record = row_scalar(part)
         base = base.withColumns({c: record[c] for c in part.columns})

@@ -114,3 +114,18 @@ def test_cumulative_share_ends_at_one(spark):
     shares = [r["cumulative_share"] for r in hot]
     assert all(x <= y + 1e-12 for x, y in zip(shares, shares[1:]))
     assert shares[-1] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_audit_within_five_percent(spark, folder):
+    from apportion.operators import audit
+
+    where = data_dir(folder)
+    a = Allocation.of(read_table(spark, where, "bill_skus"), read_table(spark, where, "project_sku_usage"))
+    approx = audit.approx_source_audit(a.bill, a.usage).first().asDict()
+    exact = {**audit.audit_grain(a.bill).first().asDict(), **audit.audit_usage(a.usage).first().asDict()}
+    assert approx["bill_rows"] == exact["bill_rows"]
+    assert approx["project_rows"] == exact["project_rows"]
+    for name in ("bill_unique_provider_sku", "bill_unique_full_grain", "project_unique_projects",
+                 "project_active_projects_positive_share", "project_unique_regions"):
+        assert abs(approx[name] - exact[name]) <= 0.05 * exact[name], name
