@@ -14,7 +14,6 @@ USAGE_TEXT = ("provider", "sku_description", "project_id", "region")
 AMOUNT = "total_emissions_kgco2"
 SHARE = "project_share_of_total"
 WEIGHT = "total_project_share_for_sku"
-RECIPIENT = ("project_id", "region")
 
 # Required input headers, compared after trimming surrounding whitespace.
 BILL_REQUIRED = ("provider", "sku_description", "product_category", "usage_category", AMOUNT)

@@ -9,7 +9,6 @@ from apportion.functions.numbers import (
     scaled_count,
     strict_number,
     sum0,
-    zero_if_null,
 )
 from apportion.functions.text import (
     WHITESPACE_CHARS,
@@ -39,5 +38,4 @@ __all__ = [
     "strict_number",
     "strip_unicode",
     "sum0",
-    "zero_if_null",
 ]

@@ -28,10 +28,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(_col(c), F.lit(0.0))
-
-
 def sum0(c: str | Column) -> Column:
     """Sum that skips missing values and gives 0 over no values."""
     return F.coalesce(F.sum(_col(c)), F.lit(0.0))
@@ -84,10 +80,6 @@ def strict_number(
     )
 
 
-def round_half_even(c: str | Column, scale: int = 0) -> Column:
-    return F.bround(_col(c), scale)
-
-
 def scaled_count(n: str | Column, rate: float, floor_one: bool = False) -> Column:
     """round(n * rate) with halves to even, as a long; optionally at least 1."""
     value = F.bround(_col(n) * F.lit(rate), 0).cast("long")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from apportion import config as C
-from apportion.functions import positive
 from apportion.operators.allocation import ALLOCATED, FLAG, METHOD, Allocation, allocation_facts
 from apportion.operators.metrics import region_input_share
 
@@ -84,61 +83,52 @@ def negative_facts(a: Allocation) -> DataFrame:
     return facts.where(~F.coalesce(F.col(ALLOCATED) >= 0, F.lit(True)))
 
 
-def data_tests(a: Allocation) -> DataFrame:
-    """The nineteen declared tests of the reporting layer, one row each with its failure count."""
-    region = region_input_share(a)
+def _failures(model: str, column: str, test: str, count: Column) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test).alias("test"),
+        count.cast("long").alias("failures"),
+    )
 
-    def not_null(model: str, df: DataFrame, column: str) -> DataFrame:
-        return df.agg(F.count_if(_is_missing(df, column)).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("not_null").alias("test"), "failures"
-        )
 
-    def unique(model: str, df: DataFrame, column: str) -> DataFrame:
-        dup = duplicate_values(df, column)
-        return dup.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("test"), "failures"
-        )
+def not_null_tests(model: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """not_null failures of several columns of one model, from one aggregation."""
+    counts = df.agg(*[F.count_if(_is_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(columns)])
+    return counts.select(
+        F.inline(F.array(*[_failures(model, c, "not_null", F.col(f"_n{i}")) for i, c in enumerate(columns)]))
+    )
+
+
+def unique_test(model: str, df: DataFrame, column: str) -> DataFrame:
+    """unique failures: how many distinct non-null values occur in more than one row."""
+    dup = duplicate_values(df, column)
+    return dup.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(_failures(model, column, "unique", F.col("n")))))
+
 
-    tests = [
-        not_null("stg_bill_skus", a.bill, "bill_key_full_grain"),
-        not_null("stg_bill_skus", a.bill, C.AMOUNT),
-        unique("stg_bill_skus", a.bill, "bill_key_full_grain"),
-        not_null("stg_project_sku_usage", a.usage, "project_id"),
-        not_null("stg_project_sku_usage", a.usage, "region"),
-        not_null("stg_project_sku_usage", a.usage, C.SHARE),
-        not_null("int_project_sku_weights", a.weights, "provider"),
-        not_null("int_project_sku_weights", a.weights, "sku_description"),
-        not_null("int_project_sku_weights", a.weights, C.WEIGHT),
-        not_null("int_bill_match_coverage", a.coverage, "bill_key_full_grain"),
-        not_null("int_bill_match_coverage", a.coverage, C.AMOUNT),
-        not_null("int_bill_match_coverage", a.coverage, FLAG),
-        unique("int_bill_match_coverage", a.coverage, "bill_key_full_grain"),
-        not_null("int_region_input_share", region, "region"),
-        not_null("int_region_input_share", region, "total_input_share"),
-        not_null("int_region_input_share", region, "matched_input_share"),
-        unique("int_region_input_share", region, "region"),
+def data_tests(a: Allocation) -> DataFrame:
+    """The nineteen declared tests of the reporting layer, one row each with its failure count.
+
+    Each model's not-null checks share one aggregation.
+    """
+    region = region_input_share(a)
+    parts = [
+        not_null_tests("stg_bill_skus", a.bill, ["bill_key_full_grain", C.AMOUNT]),
+        unique_test("stg_bill_skus", a.bill, "bill_key_full_grain"),
+        not_null_tests("stg_project_sku_usage", a.usage, ["project_id", "region", C.SHARE]),
+        not_null_tests("int_project_sku_weights", a.weights, ["provider", "sku_description", C.WEIGHT]),
+        not_null_tests("int_bill_match_coverage", a.coverage, ["bill_key_full_grain", C.AMOUNT, FLAG]),
+        unique_test("int_bill_match_coverage", a.coverage, "bill_key_full_grain"),
+        not_null_tests("int_region_input_share", region, ["region", "total_input_share", "matched_input_share"]),
+        unique_test("int_region_input_share", region, "region"),
         negative_facts(a)
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
-            F.lit("fct_project_emissions_exact").alias("model"),
-            F.lit(ALLOCATED).alias("column_name"),
-            F.lit("expression_is_true").alias("test"),
-            "failures",
-        ),
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.inline(F.array(_failures("fct_project_emissions_exact", ALLOCATED, "expression_is_true", F.col("n"))))),
         check_accepted_values(a.overhead)
-        .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures"))
-        .select(
-            F.lit("fct_unallocated_bill_overhead").alias("model"),
-            F.lit(METHOD).alias("column_name"),
-            F.lit("accepted_values").alias("test"),
-            "failures",
-        ),
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
+        .select(F.inline(F.array(_failures("fct_unallocated_bill_overhead", METHOD, "accepted_values", F.col("n"))))),
     ]
-    out = tests[0]
-    for t in tests[1:]:
-        out = out.unionByName(t)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
-
-
-def positive_share_rows(usage: DataFrame) -> DataFrame:
-    return usage.where(positive(C.SHARE))

@@ -94,11 +94,6 @@ def percent_shares(export: DataFrame) -> DataFrame:
     )
 
 
-def distinct_sheet_rows(df: DataFrame) -> DataFrame:
-    """Collapse exact repeats of the same sheet row (same file, version and row number)."""
-    return df.dropDuplicates(list(C.LINEAGE))
-
-
 BILL_SHEET_COLUMNS = (*C.LINEAGE, *C.BILL_TEXT, C.AMOUNT, "bill_key_provider_sku", "bill_key_full_grain")
 USAGE_SHEET_COLUMNS = (*C.LINEAGE, *C.USAGE_TEXT, C.SHARE)
 

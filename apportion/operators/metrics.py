@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion import config as C
@@ -92,10 +92,18 @@ def portfolio_summary(a: Allocation) -> DataFrame:
     return _long_rows(wide, "metric", "value", PORTFOLIO_METRICS)
 
 
+def _over_all_rows() -> Window:
+    """A window over a whole small result (one row per category or region), not over input rows."""
+    return Window.partitionBy(F.lit(0))
+
+
 def category_mix(bill: DataFrame, category: str) -> DataFrame:
-    """Billed kg per category and its share of the whole bill, largest first."""
-    total = bill.agg(sum0(C.AMOUNT)).scalar()
+    """Billed kg per category and its share of the whole bill, largest first.
+
+    The bill total is summed over the per-category rows, so the bill is scanned once.
+    """
     per = bill.groupBy(category).agg(sum0(C.AMOUNT).alias("billed_emissions_kgco2"))
+    total = F.sum("billed_emissions_kgco2").over(_over_all_rows())
     return per.select(
         category, "billed_emissions_kgco2", safe_ratio("billed_emissions_kgco2", total).alias("share_of_total")
     ).orderBy(F.desc("billed_emissions_kgco2"), category)
@@ -155,12 +163,13 @@ def region_proxy_index(a: Allocation) -> DataFrame:
         "region", s.excluded_region_pattern
     )
     flagged = intensity.withColumn("is_material_customer_region", F.coalesce(material, F.lit(False)))
-    mat = row_scalar(
-        flagged.where("is_material_customer_region").agg(
-            F.sum(KG).alias("kg"), F.sum(MATCHED_SHARE).alias("share")
-        )
+    # The material average is a ratio of sums over the region rows themselves.
+    in_material = F.col("is_material_customer_region")
+    everywhere = _over_all_rows()
+    average = safe_ratio(
+        F.sum(F.when(in_material, F.col(KG))).over(everywhere),
+        F.sum(F.when(in_material, F.col(MATCHED_SHARE))).over(everywhere),
     )
-    average = safe_ratio(mat["kg"], mat["share"])
     return flagged.withColumn(
         "proxy_index_vs_material_avg", safe_ratio("proxy_intensity_kg_per_input_share", average)
     )

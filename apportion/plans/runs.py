@@ -39,20 +39,6 @@ from apportion.sources.tables import (
 )
 from apportion.sources.workspace import ensure_checkpointing, job_dir
 
-TABLE_OUTPUTS = (
-    "portfolio_summary",
-    "usage_mix",
-    "product_mix",
-    "usage_coverage",
-    "product_coverage",
-    "project_hotspots",
-    "project_match_flag",
-    "region_proxy_intensity",
-    "growth_targets",
-    "reduction_levers",
-    "project_emissions_exact",
-    "unallocated_bill_overhead",
-)
 RECORD_OUTPUTS = ("source_audit", "source_notes", "calculation_summary")
 
 
@@ -151,15 +137,6 @@ def allocation_run(
     return summary, written
 
 
-MART_NAMES = (
-    "fct_project_emissions_exact",
-    "fct_unallocated_bill_overhead",
-    "mart_portfolio_summary",
-    "mart_region_proxy_intensity",
-    "mart_growth_targets",
-)
-
-
 def publish_marts(
     spark: SparkSession, bill: DataFrame, usage: DataFrame, target_dir: str, settings: C.Settings | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -19,6 +19,7 @@ rewrites the same tables.  Nothing is dropped for lateness.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from apportion.functions import positive, safe_ratio, sum0
 from apportion.operators import cleaning
 from apportion.operators.allocation import KG, MATCHED_SHARE
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE
-from apportion.sources.workspace import ensure_checkpointing, job_dir
+from apportion.sources.workspace import job_dir
 from apportion.streaming.sources import table_stream
 
 WEIGHTS_SCHEMA = "provider string, sku_description string, total_project_share_for_sku double"
@@ -161,12 +162,13 @@ def streaming_allocation(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpointing(spark)
-        state = batch.checkpoint()
-        emissions = emissions_from_sums(state)
-        _replace(emissions, f"{target}/project_emissions")
-        written = spark.read.parquet(f"{target}/project_emissions")
-        totals = totals_from_sums(state, written, tolerance).first()
+        state = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _replace(emissions_from_sums(state), f"{target}/project_emissions")
+            written = spark.read.parquet(f"{target}/project_emissions")
+            totals = totals_from_sums(state, written, tolerance).first()
+        finally:
+            state.unpersist()
         if not totals["_reconciled"]:
             raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
         row = {k: v for k, v in totals.asDict().items() if not k.startswith("_")}
