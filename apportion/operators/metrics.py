@@ -142,28 +142,43 @@ def region_intensity(a: Allocation) -> DataFrame:
     """Per region: input coverage and allocated kg per unit of matched share (a proxy)."""
     shares = region_input_share(a)
     kg = a.emissions.groupBy("region").agg(F.sum(KG).alias("_kg"))
-    joined = shares.join(kg, ["region"], "left")
-    return joined.select(
+    joined = shares.join(kg, ["region"], "left").select(
+        "region", "total_input_share", MATCHED_SHARE, F.coalesce(F.col("_kg"), F.lit(0.0)).alias(KG)
+    )
+    return intensity_of(joined)
+
+
+def intensity_of(regions: DataFrame) -> DataFrame:
+    """Coverage and proxy intensity from (region, total_input_share, matched_input_share, kg)."""
+    return regions.select(
         "region",
         "total_input_share",
         MATCHED_SHARE,
-        F.coalesce(F.col("_kg"), F.lit(0.0)).alias(KG),
+        KG,
         safe_ratio(MATCHED_SHARE, "total_input_share").alias("exact_input_coverage"),
-        safe_ratio(F.coalesce(F.col("_kg"), F.lit(0.0)), MATCHED_SHARE).alias(
-            "proxy_intensity_kg_per_input_share"
-        ),
+        safe_ratio(KG, MATCHED_SHARE).alias("proxy_intensity_kg_per_input_share"),
     )
 
 
 def region_proxy_index(a: Allocation) -> DataFrame:
     """Each region's intensity against the material customer regions' ratio-of-sums average."""
     s = a.settings
-    intensity = region_intensity(a)
-    material = (F.col(MATCHED_SHARE) >= F.lit(s.min_material_share)) & ~search(
-        "region", s.excluded_region_pattern
-    )
+    return index_regions(region_intensity(a), s.min_material_share, s.excluded_region_pattern)
+
+
+def index_regions(
+    intensity: DataFrame,
+    min_share: float = C.MIN_MATERIAL_SHARE,
+    excluded_pattern: str = C.EXCLUDED_REGION_PATTERN,
+) -> DataFrame:
+    """Flag material customer regions and index every region's intensity against their average.
+
+    Material: matched share >= ``min_share`` and a name not matching
+    ``excluded_pattern`` (case-insensitive search).  The average is a ratio of
+    sums over the material regions, taken over the region rows themselves.
+    """
+    material = (F.col(MATCHED_SHARE) >= F.lit(min_share)) & ~search("region", excluded_pattern)
     flagged = intensity.withColumn("is_material_customer_region", F.coalesce(material, F.lit(False)))
-    # The material average is a ratio of sums over the region rows themselves.
     in_material = F.col("is_material_customer_region")
     everywhere = _over_all_rows()
     average = safe_ratio(
