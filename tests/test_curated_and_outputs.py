@@ -119,3 +119,20 @@ def test_load_sources_fails_naming_missing_columns_per_table(spark):
     usage = read_table(spark, folder, "project_sku_usage").drop("region", "project")
     with pytest.raises(ValueError, match=r"bill_skus: usage_category; project_sku_usage: project, region"):
         runs.load_sources(bill, usage, read_table(spark, folder, "bill_export"), read_table(spark, folder, "usage_export"))
+
+
+def test_csv_export_reads_back_as_text(spark):
+    from apportion.operators import cleaning
+    from apportion.sources.exports import read_csv_export
+
+    folder = data_dir("odd")
+    export = read_table(spark, folder, "usage_export")
+    out = os.path.join(fresh("export-"), "usage")
+    export.drop("export_file", "line_no").write.option("header", "true").option("escape", '"').csv(out)
+    back = read_csv_export(spark, out)
+    assert set(back.columns) == {"export_file", "provider", "sku_description", "project", "region", "emissions_pct_of_total"}
+    assert back.count() == export.count()
+    parsed = cleaning.parse_percent("emissions_pct_of_total")
+    want = export.agg(F.sum(parsed)).first()[0]
+    got = back.agg(F.sum(parsed)).first()[0]
+    assert got == pytest.approx(want, rel=1e-12)
