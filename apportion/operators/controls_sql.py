@@ -58,3 +58,17 @@ SELECT coalesce(b.source_file, u.source_file) AS source_file,
        coalesce(u.usage_rows, 0) AS usage_rows, coalesce(u.usage_share_total, 0) AS usage_share_total
 FROM b FULL OUTER JOIN u ON b.source_file = u.source_file AND b.file_modified = u.file_modified
 """
+
+_REQUIRED = {
+    "bill_skus": ("provider", "sku_description", "product_category", "usage_category", "total_emissions_kgco2"),
+    "project_sku_usage": ("provider", "sku_description", "project", "region", "project_share_of_total"),
+    "bill_export": ("provider", "sku_description", "product_category", "usage_category", "total_emissions_kgco2"),
+    "usage_export": ("provider", "sku_description", "project", "region", "emissions_pct_of_total"),
+}
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, r.c AS missing_column
+FROM (VALUES {", ".join(f"('{c}')" for c in cols)}) r(c)
+WHERE r.c NOT IN (SELECT trim(column_name) FROM information_schema.columns WHERE table_name = '{table}')"""
+    for table, cols in _REQUIRED.items()
+)

@@ -204,3 +204,22 @@ def test_reconciliation_row_is_one_row_with_flag(spark):
     a = make(spark, [("aws", "sku", "g", "C", 10.0)], [("aws", "sku", "p", "r", 1.0)])
     row = a.reconciliation().select(F.col("reconciled")).collect()
     assert row[0][0] is True
+
+
+def test_required_columns_listed_per_table(spark, tmp_path):
+    from apportion import jobs
+
+    folder = str(tmp_path)
+    spark.createDataFrame([("a", 1.0)], "provider string, total_emissions_kgco2 double").write.parquet(f"{folder}/bill_skus.parquet")
+    spark.createDataFrame([("a", "b", "c", "d", 1.0)], USAGE_DDL).write.parquet(f"{folder}/project_sku_usage.parquet")
+    spark.createDataFrame([(" provider ", "x")], "` provider ` string, sku_description string").write.parquet(
+        f"{folder}/bill_export.parquet"
+    )
+    spark.createDataFrame([("a",)], "region string").write.parquet(f"{folder}/usage_export.parquet")
+    got = {(r[0], r[1]) for r in jobs.check_required_columns(spark, folder).collect()}
+    assert got == {
+        ("bill_skus", "sku_description"), ("bill_skus", "product_category"), ("bill_skus", "usage_category"),
+        ("bill_export", "product_category"), ("bill_export", "usage_category"), ("bill_export", "total_emissions_kgco2"),
+        ("usage_export", "provider"), ("usage_export", "sku_description"), ("usage_export", "project"),
+        ("usage_export", "emissions_pct_of_total"),
+    }

@@ -89,6 +89,7 @@ CASES = {
     "project_emissions_latest": (runs.project_emissions_latest_job, versions_sql.PROJECT_EMISSIONS_LATEST_SQL, {}),
     "allocation_run": (runs.allocation_run_job, metrics_sql.PORTFOLIO_SUMMARY_SQL, {}),
     "publish_marts": (runs.publish_marts_job, metrics_sql.PORTFOLIO_SUMMARY_WIDE_SQL, {}),
+    "check_required_columns": (jobs.check_required_columns, controls_sql.CHECK_REQUIRED_COLUMNS_SQL, {}),
     "provider_coverage": (jobs.provider_coverage, metrics_sql.PROVIDER_COVERAGE_SQL, {}),
     "orphan_keys": (jobs.orphan_keys, audit_sql.ORPHAN_KEYS_SQL, {}),
 }
