@@ -11,17 +11,22 @@ allocation only depends on a few sums per key:
     share(p, r)= sum over the same keys of S(k, p, r) * Nb(k)
 
 Those sums are Structured Streaming aggregation state (restored from the
-checkpoint after a stop, so nothing is lost or counted twice).  In complete
-output mode each micro-batch hands the current sums to ``foreachBatch``, which
-recomputes the small derived tables and replaces them; replaying a batch
-rewrites the same tables.  Nothing is dropped for lateness.
+checkpoint after a stop, so nothing is lost or counted twice).  In update output
+mode each micro-batch hands ``foreachBatch`` only the groups whose sums changed.
+Keys are hashed into a fixed number of buckets; the job keeps a mirror of the
+sums, each bucket's contribution to the project totals and each bucket's bill
+totals as Parquet tables partitioned by bucket, and rewrites only the buckets a
+batch touched.  The published project totals are the sum of the bucket
+contributions, so a batch costs the touched buckets plus the size of the output,
+not the whole key state.  The changed sums are absolute values, so replaying a
+batch after a failure rewrites the same rows.  Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion import config as C
@@ -46,10 +51,58 @@ class StreamReconciliationError(RuntimeError):
     """A micro-batch's allocated plus overhead did not add back to the billed total."""
 
 
+BUCKET = "bucket"
+STATE_BUCKETS = 64
+_MARKER = "_marker"
+
+
+def key_bucket(buckets: int) -> Column:
+    """The state bucket of a row's key (a stable hash, the same on every run)."""
+    return F.pmod(F.xxhash64(*C.KEY), F.lit(buckets)).cast("int")
+
+
 def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    """Overwrite only the bucket partitions present in ``df``; other buckets stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert_buckets(changed: DataFrame, path: str, group: tuple[str, ...], staging: str) -> DataFrame:
+    """Put ``changed`` (absolute values per group) into the bucketed table at ``path``.
+
+    Reads only the touched buckets (partition pruning), keeps their rows for
+    groups that did not change, and returns the new contents of those buckets.
+    The new contents go through ``staging`` first because a table cannot be
+    overwritten while it is being read.  The touched bucket numbers are at most
+    the bucket count, so they are fetched to plan the pruning.
+    """
+    spark = changed.sparkSession
+    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+    merged = changed
+    if _exists(spark, path):
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        same = [old[c].eqNullSafe(changed[c]) for c in (BUCKET, *group)]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        merged = old.join(changed, cond, "left_anti").unionByName(changed)
+    merged.write.mode("overwrite").parquet(staging)
+    fresh = spark.read.parquet(staging)
+    _replace_buckets(fresh, path)
+    return fresh
+
+
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -60,16 +113,27 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 # --- key weights ---------------------------------------------------------------------------
 
 
-def streaming_weights(usage_rows: DataFrame, target: str, checkpoint: str, *, available_now: bool = True):
-    """Maintain the per-key usage weights of a usage stream in ``target``; returns the query."""
+def streaming_weights(
+    usage_rows: DataFrame, target: str, checkpoint: str, *, buckets: int = STATE_BUCKETS, available_now: bool = True
+):
+    """Maintain the per-key usage weights of a usage stream in ``target``; returns the query.
+
+    ``target`` is partitioned by key bucket; each batch rewrites the buckets of the
+    keys whose weight changed.
+    """
     usage = cleaning.clean_project(usage_rows)
-    weights = usage.groupBy(*C.KEY).agg(sum0(C.SHARE).alias(C.WEIGHT))
+    weights = usage.groupBy(key_bucket(buckets).alias(BUCKET), *C.KEY).agg(sum0(C.SHARE).alias(C.WEIGHT))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _replace(batch, target)
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not changed.isEmpty():
+                upsert_buckets(changed, target, C.KEY, f"{target}/_staging")
+        finally:
+            changed.unpersist()
 
     writer = (
-        weights.writeStream.outputMode("complete")
+        weights.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -79,8 +143,11 @@ def streaming_weights(usage_rows: DataFrame, target: str, checkpoint: str, *, av
 # --- allocation ---------------------------------------------------------------------------
 
 
-def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
-    """One stream of per-(key, kind, project, region) sums over both sources."""
+GROUP = (*C.KEY, "kind", "project_id", "region")
+
+
+def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame, buckets: int) -> DataFrame:
+    """One stream of per-(key, kind, project, region) sums over both sources, with the key's bucket."""
     bill = cleaning.clean_bill(bill_rows).select(
         *C.KEY,
         F.lit("bill").alias("kind"),
@@ -97,7 +164,7 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("amount"),
         F.col(C.SHARE).alias("share"),
     )
-    return bill.unionByName(usage).groupBy(*C.KEY, "kind", "project_id", "region").agg(
+    return bill.unionByName(usage).groupBy(key_bucket(buckets).alias(BUCKET), *GROUP).agg(
         sum0("amount").alias("amount"),
         sum0(F.abs("amount")).alias("abs_amount"),
         F.count(F.lit(1)).alias("rows"),
@@ -107,30 +174,51 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
     )
 
 
-def emissions_from_sums(sums: DataFrame) -> DataFrame:
-    """Project emissions from the per-key sums (a batch computation over aggregate state)."""
-    bill = sums.where(F.col("kind") == "bill").select(*C.KEY, "amount", F.col("rows").alias("lines"))
-    weights = sums.where(F.col("kind") == "usage").groupBy(*C.KEY).agg(F.sum("share").alias("w"))
-    keys = bill.join(weights.where(F.col("w") > 0), list(C.KEY))
+def emissions_from_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Project emissions from the per-key sums (a batch computation over aggregate state).
+
+    ``by`` adds grouping columns that are functions of the key (such as its bucket),
+    giving each group's contribution to the totals.
+    """
+    key = [*by, *C.KEY]
+    bill = sums.where(F.col("kind") == "bill").select(*key, "amount", F.col("rows").alias("lines"))
+    weights = sums.where(F.col("kind") == "usage").groupBy(*key).agg(F.sum("share").alias("w"))
+    keys = bill.join(weights.where(F.col("w") > 0), key)
     usage = sums.where((F.col("kind") == "usage") & (F.col("positive_rows") > 0)).select(
-        *C.KEY, "project_id", "region", "positive_share"
+        *key, "project_id", "region", "positive_share"
     )
-    return usage.join(keys, list(C.KEY)).groupBy("project_id", "region").agg(
+    return usage.join(keys, key).groupBy(*by, "project_id", "region").agg(
         sum0(F.col("amount") * F.col("positive_share") / F.col("w")).alias(KG),
         sum0(F.col("positive_share") * F.col("lines")).alias(MATCHED_SHARE),
     )
 
 
-def totals_from_sums(sums: DataFrame, emissions: DataFrame, tolerance: float) -> DataFrame:
-    """Billed, allocated and overhead totals, with the reconciliation residual check."""
-    weights = sums.where(F.col("kind") == "usage").groupBy(*C.KEY).agg(F.sum("share").alias("w"))
-    bill = sums.where(F.col("kind") == "bill").join(weights, list(C.KEY), "left")
-    allocated = emissions.agg(sum0(KG)).scalar()
-    t = bill.agg(
+def bill_totals_from_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Billed kg, overhead kg (keys without positive weight) and the absolute billed total.
+
+    Grouped by ``by``; every group present in ``sums`` gets a row, with zeros if it
+    holds no bill lines.
+    """
+    key = [*by, *C.KEY]
+    weights = sums.where(F.col("kind") == "usage").groupBy(*key).agg(F.sum("share").alias("w"))
+    bill = sums.where(F.col("kind") == "bill").join(weights, key, "left")
+    groups = sums.select(*by).distinct()
+    totals = bill.groupBy(*by).agg(
         sum0("amount").alias("billed"),
         sum0(F.when(~positive("w"), F.col("amount"))).alias("overhead"),
         sum0("abs_amount").alias("abs_total"),
     )
+    if not by:
+        return totals
+    return groups.join(totals, list(by), "left").na.fill(0.0, ["billed", "overhead", "abs_total"])
+
+
+def reconciled_totals(bill_totals: DataFrame, emissions: DataFrame, tolerance: float) -> DataFrame:
+    """Billed, allocated and overhead totals, with the reconciliation residual check."""
+    allocated = emissions.agg(sum0(KG)).scalar()
+    t = bill_totals.agg(
+        sum0("billed").alias("billed"), sum0("overhead").alias("overhead"), sum0("abs_total").alias("abs_total")
+    )
     billed = F.col("billed")
     return t.select(
         billed.alias("total_billed_emissions_kgco2"),
@@ -144,6 +232,29 @@ def totals_from_sums(sums: DataFrame, emissions: DataFrame, tolerance: float) ->
     )
 
 
+def totals_from_sums(sums: DataFrame, emissions: DataFrame, tolerance: float) -> DataFrame:
+    """Portfolio totals from the whole per-key state and the project emissions."""
+    return reconciled_totals(bill_totals_from_sums(sums), emissions, tolerance)
+
+
+def bucket_contributions(state: DataFrame) -> DataFrame:
+    """Each bucket's contribution to the project totals, plus one marker row per bucket.
+
+    The marker makes every bucket of ``state`` appear in the output, so a bucket
+    whose keys no longer allocate anything still replaces its earlier rows.
+    """
+    rows = emissions_from_sums(state, (BUCKET,)).withColumn(_MARKER, F.lit(False))
+    markers = state.select(BUCKET).distinct().select(
+        BUCKET,
+        F.lit(None).cast("string").alias("project_id"),
+        F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("double").alias(KG),
+        F.lit(None).cast("double").alias(MATCHED_SHARE),
+        F.lit(True).alias(_MARKER),
+    )
+    return rows.unionByName(markers)
+
+
 def streaming_allocation(
     bill_rows: DataFrame,
     usage_rows: DataFrame,
@@ -151,30 +262,44 @@ def streaming_allocation(
     checkpoint: str,
     *,
     tolerance: float = C.RECONCILE_TOLERANCE,
+    buckets: int = STATE_BUCKETS,
     available_now: bool = True,
 ):
     """Keep ``{target}/project_emissions`` and ``{target}/portfolio_totals`` current.
 
-    Reconciles after every micro-batch and stops the query with an error if the
-    totals do not add up.  Returns the running query.
+    Per micro-batch: merge the changed sums into the touched buckets of
+    ``{target}/_state/sums``, recompute those buckets' contributions and bill
+    totals, then sum all buckets into the published tables.  Reconciles after
+    every micro-batch and stops the query with an error if the totals do not add
+    up.  Returns the running query.
     """
-    sums = _key_sums(bill_rows, usage_rows)
+    sums = _key_sums(bill_rows, usage_rows, buckets)
+    state_dir = f"{target}/_state"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _replace(emissions_from_sums(state), f"{target}/project_emissions")
-            written = spark.read.parquet(f"{target}/project_emissions")
-            totals = totals_from_sums(state, written, tolerance).first()
+            if changed.isEmpty():
+                return
+            state = upsert_buckets(changed, f"{state_dir}/sums", GROUP, f"{state_dir}/staging")
         finally:
-            state.unpersist()
+            changed.unpersist()
+        _replace_buckets(bucket_contributions(state), f"{state_dir}/contributions")
+        _replace_buckets(bill_totals_from_sums(state, (BUCKET,)), f"{state_dir}/bill_totals")
+        contributions = spark.read.parquet(f"{state_dir}/contributions").where(~F.col(_MARKER))
+        emissions = contributions.groupBy("project_id", "region").agg(
+            F.sum(KG).alias(KG), F.sum(MATCHED_SHARE).alias(MATCHED_SHARE)
+        )
+        _replace(emissions, f"{target}/project_emissions")
+        written = spark.read.parquet(f"{target}/project_emissions")
+        totals = reconciled_totals(spark.read.parquet(f"{state_dir}/bill_totals"), written, tolerance).first()
         if not totals["_reconciled"]:
             raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
         row = {k: v for k, v in totals.asDict().items() if not k.startswith("_")}
         _replace(spark.createDataFrame([row], TOTALS_SCHEMA), f"{target}/portfolio_totals")
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = sums.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
@@ -182,13 +307,13 @@ def streaming_allocation(
 
 
 def streaming_sku_weights_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = job_dir(spark, "streaming_weights", source_dir)
+    base = job_dir(spark, "streaming_weights_by_bucket", source_dir)
     streaming_weights(table_stream(spark, source_dir, USAGE_TABLE), f"{base}/weights", f"{base}/checkpoint").awaitTermination()
-    return _read_or_empty(spark, f"{base}/weights", WEIGHTS_SCHEMA)
+    return _read_or_empty(spark, f"{base}/weights", WEIGHTS_SCHEMA).select(*C.KEY, C.WEIGHT)
 
 
 def _allocation(spark: SparkSession, source_dir: str) -> str:
-    base = job_dir(spark, "streaming_allocation", source_dir)
+    base = job_dir(spark, "streaming_allocation_by_bucket", source_dir)
     streaming_allocation(
         table_stream(spark, source_dir, BILL_TABLE),
         table_stream(spark, source_dir, USAGE_TABLE),

@@ -119,3 +119,52 @@ def test_ingest_rejects_missing_columns_before_first_batch(spark, folders):
     df.write.parquet(f"{folders}/bad")
     with pytest.raises(ValueError, match="sku_description"):
         ingest.ingest_sheet_rows(file_stream(spark, f"{folders}/bad"), "bill", f"{folders}/t", f"{folders}/c")
+
+
+def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders):
+    # Made-up rows: two keys in different state buckets; a later negative share
+    # takes key A's weight to zero, so A's earlier allocation must disappear.
+    bill_ddl = (
+        "source_file string, file_modified timestamp, sheet_row long, provider string, sku_description string, "
+        "product_category string, usage_category string, total_emissions_kgco2 double"
+    )
+    usage_ddl = (
+        "source_file string, file_modified timestamp, sheet_row long, provider string, sku_description string, "
+        "project string, region string, project_share_of_total double"
+    )
+    keys = spark.createDataFrame([("cloud", f"sku {i}") for i in range(8)], "provider string, sku_description string")
+    by_bucket = {}
+    for r in keys.select("*", totals.key_bucket(totals.STATE_BUCKETS).alias("b")).collect():
+        by_bucket.setdefault(r["b"], r["sku_description"])
+    sku_a, sku_b = list(by_bucket.values())[:2]
+    bill = spark.createDataFrame(
+        [("b.xlsx", None, 1, "cloud", sku_a, "compute", "cpu", 10.0), ("b.xlsx", None, 2, "cloud", sku_b, "storage", "disk", 5.0)],
+        bill_ddl,
+    )
+    first = spark.createDataFrame(
+        [("u.xlsx", None, 1, "cloud", sku_a, "p1", "r1", 0.5), ("u.xlsx", None, 2, "cloud", sku_b, "p2", "r1", 0.2)],
+        usage_ddl,
+    )
+    later = spark.createDataFrame([("u.xlsx", None, 3, "cloud", sku_a, "p3", "r1", -0.5)], usage_ddl)
+    bill.coalesce(1).write.parquet(f"{folders}/staged_bill")
+    first.coalesce(1).write.parquet(f"{folders}/staged_u1")
+    later.coalesce(1).write.parquet(f"{folders}/staged_u2")
+    target, ckpt = f"{folders}/alloc", f"{folders}/ckpt_alloc"
+
+    def run():
+        totals.streaming_allocation(
+            file_stream(spark, f"{folders}/landing_bill"), file_stream(spark, f"{folders}/landing_usage"), target, ckpt
+        ).awaitTermination()
+
+    land(f"{folders}/staged_bill", f"{folders}/landing_bill")
+    land(f"{folders}/staged_u1", f"{folders}/landing_usage")
+    run()
+    got = as_map(spark.read.parquet(f"{target}/project_emissions"), ["project_id", "region"], "exact_allocated_emissions_kgco2")
+    assert got == pytest.approx({("p1", "r1"): 10.0, ("p2", "r1"): 5.0})
+    land(f"{folders}/staged_u2", f"{folders}/landing_usage")
+    run()
+    got = as_map(spark.read.parquet(f"{target}/project_emissions"), ["project_id", "region"], "exact_allocated_emissions_kgco2")
+    assert got == pytest.approx({("p2", "r1"): 5.0})
+    t = spark.read.parquet(f"{target}/portfolio_totals").first()
+    assert t["total_billed_emissions_kgco2"] == pytest.approx(15.0)
+    assert t["shared_overhead_emissions_kgco2"] == pytest.approx(10.0)
