@@ -66,8 +66,12 @@ def _replace(df: DataFrame, path: str) -> None:
 
 
 def _replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite only the bucket partitions present in ``df``; other buckets stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    """Overwrite only the bucket partitions present in ``df``; other buckets stay as they are.
+
+    Each bucket is written by one task, so a bucket is one file rather than one
+    file per task.  Size ``buckets`` so that one bucket of state fits a task.
+    """
+    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,9 +92,9 @@ def upsert_buckets(changed: DataFrame, path: str, group: tuple[str, ...], stagin
     the bucket count, so they are fetched to plan the pruning.
     """
     spark = changed.sparkSession
-    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
     merged = changed
     if _exists(spark, path):
+        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         same = [old[c].eqNullSafe(changed[c]) for c in (BUCKET, *group)]
         cond = same[0]
@@ -240,16 +244,28 @@ def totals_from_sums(sums: DataFrame, emissions: DataFrame, tolerance: float) ->
 def bucket_contributions(state: DataFrame) -> DataFrame:
     """Each bucket's contribution to the project totals, plus one marker row per bucket.
 
-    The marker makes every bucket of ``state`` appear in the output, so a bucket
-    whose keys no longer allocate anything still replaces its earlier rows.
+    The marker row carries the bucket's bill totals.  It also makes every bucket
+    of ``state`` appear in the output, so a bucket whose keys no longer allocate
+    anything still replaces its earlier rows.
     """
-    rows = emissions_from_sums(state, (BUCKET,)).withColumn(_MARKER, F.lit(False))
-    markers = state.select(BUCKET).distinct().select(
+    rows = emissions_from_sums(state, (BUCKET,)).select(
+        BUCKET,
+        "project_id",
+        "region",
+        KG,
+        MATCHED_SHARE,
+        *[F.lit(None).cast("double").alias(c) for c in ("billed", "overhead", "abs_total")],
+        F.lit(False).alias(_MARKER),
+    )
+    markers = bill_totals_from_sums(state, (BUCKET,)).select(
         BUCKET,
         F.lit(None).cast("string").alias("project_id"),
         F.lit(None).cast("string").alias("region"),
         F.lit(None).cast("double").alias(KG),
         F.lit(None).cast("double").alias(MATCHED_SHARE),
+        "billed",
+        "overhead",
+        "abs_total",
         F.lit(True).alias(_MARKER),
     )
     return rows.unionByName(markers)
@@ -269,7 +285,8 @@ def streaming_allocation(
 
     Per micro-batch: merge the changed sums into the touched buckets of
     ``{target}/_state/sums``, recompute those buckets' contributions and bill
-    totals, then sum all buckets into the published tables.  Reconciles after
+    totals in ``{target}/_state/contributions``, then sum all buckets into the
+    published tables.  Reconciles after
     every micro-batch and stops the query with an error if the totals do not add
     up.  Returns the running query.
     """
@@ -286,14 +303,13 @@ def streaming_allocation(
         finally:
             changed.unpersist()
         _replace_buckets(bucket_contributions(state), f"{state_dir}/contributions")
-        _replace_buckets(bill_totals_from_sums(state, (BUCKET,)), f"{state_dir}/bill_totals")
-        contributions = spark.read.parquet(f"{state_dir}/contributions").where(~F.col(_MARKER))
-        emissions = contributions.groupBy("project_id", "region").agg(
+        contributions = spark.read.parquet(f"{state_dir}/contributions")
+        emissions = contributions.where(~F.col(_MARKER)).groupBy("project_id", "region").agg(
             F.sum(KG).alias(KG), F.sum(MATCHED_SHARE).alias(MATCHED_SHARE)
         )
         _replace(emissions, f"{target}/project_emissions")
         written = spark.read.parquet(f"{target}/project_emissions")
-        totals = reconciled_totals(spark.read.parquet(f"{state_dir}/bill_totals"), written, tolerance).first()
+        totals = reconciled_totals(contributions.where(F.col(_MARKER)), written, tolerance).first()
         if not totals["_reconciled"]:
             raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
         row = {k: v for k, v in totals.asDict().items() if not k.startswith("_")}
