@@ -168,3 +168,30 @@ def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders
     t = spark.read.parquet(f"{target}/portfolio_totals").first()
     assert t["total_billed_emissions_kgco2"] == pytest.approx(15.0)
     assert t["shared_overhead_emissions_kgco2"] == pytest.approx(10.0)
+
+
+def bucket_files(folder):
+    return {d: sorted(os.listdir(os.path.join(folder, d))) for d in os.listdir(folder) if d.startswith("bucket=")}
+
+
+def test_weights_stream_rewrites_only_the_buckets_a_batch_touches(spark, folders):
+    usage = read_table(spark, data_dir("odd"), "project_sku_usage")
+    usage.coalesce(1).write.parquet(f"{folders}/staged_all")
+    picked = usage.where(F.col("provider").isNotNull() & F.col("sku_description").isNotNull()).limit(1).collect()
+    one = spark.createDataFrame(picked, usage.schema)
+    one.coalesce(1).write.parquet(f"{folders}/staged_one")
+    target, ckpt = f"{folders}/weights", f"{folders}/ckpt"
+    land(f"{folders}/staged_all", f"{folders}/landing_usage")
+    totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
+    before = bucket_files(target)
+    land(f"{folders}/staged_one", f"{folders}/landing_usage")
+    totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
+    after = bucket_files(target)
+    assert before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
+    got = as_map(spark.read.parquet(target), ["provider", "sku_description"], "total_project_share_for_sku")
+    both = usage.unionByName(one)
+    want = as_map(Allocation.of(read_table(spark, data_dir("odd"), "bill_skus"), both).weights,
+                  ["provider", "sku_description"], "total_project_share_for_sku")
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-15) for k in want)
