@@ -191,6 +191,48 @@ def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
     )
 
 
+def usage_profile(usage: DataFrame) -> DataFrame:
+    """Every usage metric of the audit from one scan of the usage rows.
+
+    The rows are first summed per (project, region), which partial aggregation
+    does before the shuffle; projects and regions are then counted over those
+    sums, so no usage row is expanded once per distinct count.
+    """
+    pos = positive(C.SHARE)
+    cells = usage.groupBy("project_id", "region").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(pos).alias("positive_rows"),
+        F.sum(C.SHARE).alias("share"),
+    )
+    projects = cells.groupBy("project_id").agg(
+        F.count("region").alias("regions"), F.max(F.col("positive_rows") > 0).alias("active")
+    )
+    per_project = row_scalar(
+        projects.agg(
+            F.count("project_id").alias("project_unique_projects"),
+            F.count_if(F.col("active") & F.col("project_id").isNotNull()).alias(
+                "project_active_projects_positive_share"
+            ),
+            F.coalesce(F.max("regions"), F.lit(0)).cast("long").alias("max_regions_per_project"),
+        )
+    )
+    totals = cells.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("project_rows"),
+        F.count_distinct("region").alias("project_unique_regions"),
+        F.coalesce(F.sum("positive_rows"), F.lit(0)).alias("project_positive_rows"),
+        sum0("share").alias("project_share_total"),
+    )
+    return totals.select(
+        "project_rows",
+        per_project["project_unique_projects"].alias("project_unique_projects"),
+        per_project["project_active_projects_positive_share"].alias("project_active_projects_positive_share"),
+        "project_unique_regions",
+        "project_positive_rows",
+        "project_share_total",
+        per_project["max_regions_per_project"].alias("max_regions_per_project"),
+    )
+
+
 def key_sets(bill: DataFrame, stats: DataFrame) -> DataFrame:
     """Key overlap counts and the orphan share from one full outer join of the key sets."""
     bill_keys = bill.select(*C.KEY).distinct().withColumn("_in_bill", F.lit(True))
@@ -207,15 +249,14 @@ def key_sets(bill: DataFrame, stats: DataFrame) -> DataFrame:
 def source_audit(bill: DataFrame, usage: DataFrame, stats: DataFrame | None = None, micro: float = C.MICRO_AMOUNT) -> DataFrame:
     """The 23-metric audit record of both sources, as one row.
 
-    One pass per grain: the bill rows, the bill keys, the usage rows, the usage
-    projects and the two key sets; the one-row results are combined through
-    scalar subqueries.
+    One pass per grain: the bill rows, the bill keys, the usage rows (summed per
+    project and region) and the two key sets; the one-row results are combined
+    through scalar subqueries.
     """
     stats = stats if stats is not None else key_stats(usage)
     parts = [
         audit_key_multiplicity(bill),
-        audit_usage(usage),
-        audit_region_stability(usage),
+        usage_profile(usage),
         key_sets(bill, stats),
     ]
     base = bill_profile(bill, micro)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from apportion import config as C
 from apportion.operators import audit, checks, cleaning, metrics, ranking
 from apportion.operators.allocation import Allocation, ReconciliationError, check_reconciled
+from apportion.sources.tables import read_table
+from tests.conftest import data_dir
 
 BILL_DDL = "provider string, sku_description string, product_category string, usage_category string, total_emissions_kgco2 double"
 USAGE_DDL = "provider string, sku_description string, project string, region string, project_share_of_total double"
@@ -223,3 +225,22 @@ def test_required_columns_listed_per_table(spark, tmp_path):
         ("usage_export", "provider"), ("usage_export", "sku_description"), ("usage_export", "project"),
         ("usage_export", "emissions_pct_of_total"),
     }
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_usage_profile_equals_the_separate_usage_audits(spark, folder):
+    usage = cleaning.clean_project(read_table(spark, data_dir(folder), "project_sku_usage"))
+    _assert_usage_profile_matches(usage)
+
+
+def test_usage_profile_of_an_empty_table(spark):
+    usage = cleaning.clean_project(read_table(spark, data_dir("odd"), "project_sku_usage")).limit(0)
+    _assert_usage_profile_matches(usage)
+
+
+def _assert_usage_profile_matches(usage):
+    got = audit.usage_profile(usage).first().asDict()
+    want = {**audit.audit_usage(usage).first().asDict(), **audit.audit_region_stability(usage).first().asDict()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
