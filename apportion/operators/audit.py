@@ -192,11 +192,12 @@ def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
 
 
 def usage_profile(usage: DataFrame) -> DataFrame:
-    """Every usage metric of the audit from one scan of the usage rows.
+    """Every usage metric of the audit, with the usage rows summed per (project, region) first.
 
-    The rows are first summed per (project, region), which partial aggregation
-    does before the shuffle; projects and regions are then counted over those
-    sums, so no usage row is expanded once per distinct count.
+    Partial aggregation does that sum before the shuffle; projects and regions
+    are then counted over the sums, so no usage row is expanded once per
+    distinct count.  The totals and the per-project figures (a scalar
+    subquery) each read the usage columns once.
     """
     pos = positive(C.SHARE)
     cells = usage.groupBy("project_id", "region").agg(
