@@ -27,6 +27,7 @@ RECALL = 0.999
 BAND_ROWS = 3
 LEAST_WORDS = 20
 SMALL_BUCKET = 16
+BLOCK_MEMBERS = 128
 BLOCK = 1 << 12
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -102,32 +103,60 @@ def _similar(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFr
     return found.where(_jaccard(F.col("left"), F.col("right")) >= similarity).select("a", "b")
 
 
+def connected(digests: list[bytes], contents: list[str], similarity: float) -> list[tuple[bytes, bytes]]:
+    """Links that connect the similar ones of a few hundred paragraphs: each to the first of its component."""
+    hashes = [shingles(t) for t in contents]
+    sizes = np.array([len(h) for h in hashes])
+    _, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    has = np.zeros((len(hashes), place.max(initial=-1) + 1), np.float32)
+    has[np.repeat(np.arange(len(hashes)), sizes), place] = 1
+    both = has @ has.T
+    near = both >= similarity * (sizes[:, None] + sizes - both)
+    label = np.arange(len(hashes))
+    while True:
+        lower = np.where(near, label, len(label)).min(axis=1, initial=len(label))
+        lower = np.minimum(lower, label)
+        if (lower == label).all():
+            break
+        label = lower
+    return [(digests[i], digests[k]) for i, k in enumerate(label) if i != k]
+
+
+def _similar_in_blocks(entries: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Links within large buckets: blocks of paragraphs are compared with each other, one pair of blocks at a time.
+
+    Every pair is compared, but only links that connect the similar ones leave a task.
+    """
+
+    @F.pandas_udf("array<struct<a: binary, b: binary>>")
+    def links(digests: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"a": a, "b": b} for a, b in connected(list(d), list(t), similarity)] for d, t in zip(digests, texts)], dtype=object)
+
+    block = F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK_MEMBERS))
+    members = entries.join(contents, "digest").groupBy("band", "key", block.alias("block")).agg(F.collect_list(F.struct("digest", "content")).alias("members"))
+    other = members.select("band", "key", F.col("block").alias("next"), F.col("members").alias("more"))
+    both = members.join(other, ["band", "key"]).where("block <= next")
+    rows = both.select(F.when(F.col("block") == F.col("next"), F.col("members")).otherwise(F.concat("members", "more")).alias("rows"))
+    return rows.select(F.inline(links("rows.digest", "rows.content")))
+
+
 def _links(lines: DataFrame, similarity: float) -> DataFrame:
     """Links a, b between digests of similar paragraphs with different content.
 
-    In buckets of up to ``SMALL_BUCKET`` paragraphs every pair is compared.  In larger
-    ones all are compared with the bucket's first; those unlike it meet again among
-    themselves, until none is left.
+    Paragraphs that share a band's key are a bucket, within which every pair is compared:
+    in a join up to ``SMALL_BUCKET`` paragraphs, in blocks beyond that.
     """
     bands = bands_for(similarity)
     entries = lines.select("digest", F.posexplode(_band_keys(F.col("content"), bands)).alias("band", "key")).distinct().checkpoint()
-    bucket = F.count("*").alias("n"), F.min("digest").alias("first")
-    buckets = entries.groupBy("band", "key").agg(*bucket).where("n > 1")
+    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     entries = entries.join(buckets, ["band", "key"]).checkpoint()
     known = entries.select("digest").distinct()
     contents = lines.select("digest", "content").join(known, "digest", "left_semi").groupBy("digest").agg(F.min("content").alias("content")).checkpoint()
 
     small = entries.where(F.col("n") <= SMALL_BUCKET).select("band", "key", F.col("digest").alias("a"))
     pairs = small.join(small.withColumnRenamed("a", "b"), ["band", "key"]).where("a < b")
-    links = _similar(pairs, contents, similarity)
-    rest = entries.where(F.col("n") > SMALL_BUCKET)
-    while not rest.isEmpty():
-        pairs = rest.where("digest <> first").select("band", "key", F.col("digest").alias("a"), F.col("first").alias("b"))
-        found = _similar(pairs, contents, similarity).checkpoint()
-        links = links.union(found)
-        unlike = pairs.join(found, ["a", "b"], "left_anti").select("band", "key", F.col("a").alias("digest"))
-        rest = unlike.join(unlike.groupBy("band", "key").agg(*bucket).where("n > 1"), ["band", "key"]).checkpoint()
-    return links
+    large = entries.where(F.col("n") > SMALL_BUCKET)
+    return _similar(pairs, contents, similarity).union(_similar_in_blocks(large, contents, similarity))
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
