@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,11 @@ from apportion.sources.workspace import ensure_checkpointing
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-BAND_ROWS = 3
+BAND_ROWS = 2
 LEAST_WORDS = 20
 SMALL_BUCKET = 16
 BLOCK_MEMBERS = 128
 BLOCK = 1 << 12
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def bands_for(similarity: float, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
@@ -37,25 +36,27 @@ def bands_for(similarity: float, recall: float = RECALL, rows: int = BAND_ROWS)
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(similarity, 0.999999) ** rows)))
 
 
-def shingles(text: str) -> np.ndarray:
-    """The distinct hashes of a paragraph's word shingles; a shorter paragraph is one shingle."""
-    words = text.encode().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    n = max(1, len(words) - SHINGLE_WORDS + 1)
+def shingles(content: str) -> np.ndarray:
+    """The hashes of a paragraph's word shingles; a shorter paragraph is one shingle."""
+    line = content.encode()
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    starts, stops = [0, *(blanks + 1).tolist()], [*blanks.tolist(), len(line)]
+    pairs = zip(starts, stops[SHINGLE_WORDS - 1 :] or stops[-1:])
     hashed = xxhash.xxh3_64_intdigest
-    return np.fromiter({hashed(b" ".join(words[i : i + SHINGLE_WORDS])) for i in range(n)}, np.uint64)
+    return np.array([hashed(line[i:j]) for i, j in pairs], np.uint64)
+
+
+@cache
+def _factors(n: int) -> np.ndarray:
+    """Odd multipliers, one for each hash function."""
+    return np.random.default_rng(1).integers(0, 1 << 63, (n, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def band_keys(hashes: np.ndarray, bands: int) -> np.ndarray:
     """One key per band from the MinHash signature of the shingles."""
-    draw = np.random.default_rng(1)
-    factor = draw.integers(0, 1 << 63, (bands * BAND_ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    shift = draw.integers(0, 1 << 63, (bands * BAND_ROWS, 1), dtype=np.uint64)
-    least = reduce(
-        np.minimum, ((hashes[i : i + BLOCK] * factor + shift).min(axis=1) for i in range(0, len(hashes), BLOCK))
-    )
-    key = np.zeros(bands, np.uint64)
+    factor = _factors(bands * BAND_ROWS)
+    least = reduce(np.minimum, ((hashes[i : i + BLOCK] * factor).min(axis=1) for i in range(0, len(hashes), BLOCK)))
+    key = np.arange(1, bands + 1, dtype=np.uint64)
     for row in least.reshape(bands, BAND_ROWS).T:
         key = (key ^ (row >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15)
     return key.view(np.int64)
@@ -66,11 +67,13 @@ def paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     Content is compared with A-Z in lower case and single blanks.
     """
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\x0b\x0c\r", "abcdefghijklmnopqrstuvwxyz    ")
     lines = docs.select("doc_id", F.posexplode(F.split(lower, "\n")).alias("line", "raw"))
-    words = lines.withColumn("n_words", F.regexp_count("raw", F.lit(WORD))).where(F.col("n_words") >= least_words)
-    content = F.trim(F.regexp_replace("raw", r"[\x20\x09-\x0D]+", " "))
-    return words.select("doc_id", "line", "n_words", F.unhex(F.md5(content)).alias("digest"), content.alias("content"))
+    single = F.when(F.contains("raw", F.lit("  ")), F.regexp_replace("raw", " +", " ")).otherwise(F.col("raw"))
+    content = F.trim(single)
+    n_words = F.length(content) - F.length(F.translate(content, " ", "")) + 1
+    rows = lines.select("doc_id", "line", n_words.alias("n_words"), content.alias("content")).where(F.col("n_words") >= least_words)
+    return rows.withColumn("digest", F.unhex(F.md5("content")))
 
 
 def _band_keys(content: Column, bands: int) -> Column:
@@ -86,7 +89,7 @@ def _jaccard(a: Column, b: Column) -> Column:
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
         def of(x: str, y: str) -> float:
-            p, q = shingles(x), shingles(y)
+            p, q = np.unique(shingles(x)), np.unique(shingles(y))
             both = len(np.intersect1d(p, q, assume_unique=True))
             return both / max(1, len(p) + len(q) - both)
 
@@ -105,7 +108,7 @@ def _similar(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFr
 
 def connected(digests: list[bytes], contents: list[str], similarity: float) -> list[tuple[bytes, bytes]]:
     """Links that connect the similar ones of a few hundred paragraphs: each to the first of its component."""
-    hashes = [shingles(t) for t in contents]
+    hashes = [np.unique(shingles(t)) for t in contents]
     sizes = np.array([len(h) for h in hashes])
     _, place = np.unique(np.concatenate(hashes), return_inverse=True)
     has = np.zeros((len(hashes), place.max(initial=-1) + 1), np.float32)
@@ -133,28 +136,29 @@ def _similar_in_blocks(entries: DataFrame, contents: DataFrame, similarity: floa
         return pd.Series([[{"a": a, "b": b} for a, b in connected(list(d), list(t), similarity)] for d, t in zip(digests, texts)], dtype=object)
 
     block = F.pmod(F.xxhash64("digest"), F.ceil(F.col("n") / BLOCK_MEMBERS))
-    members = entries.join(contents, "digest").groupBy("band", "key", block.alias("block")).agg(F.collect_list(F.struct("digest", "content")).alias("members"))
-    other = members.select("band", "key", F.col("block").alias("next"), F.col("members").alias("more"))
-    both = members.join(other, ["band", "key"]).where("block <= next")
+    members = entries.join(contents, "digest").groupBy("key", block.alias("block")).agg(F.collect_list(F.struct("digest", "content")).alias("members"))
+    other = members.select("key", F.col("block").alias("next"), F.col("members").alias("more"))
+    both = members.join(other, "key").where("block <= next")
     rows = both.select(F.when(F.col("block") == F.col("next"), F.col("members")).otherwise(F.concat("members", "more")).alias("rows"))
     return rows.select(F.inline(links("rows.digest", "rows.content")))
 
 
-def _links(lines: DataFrame, similarity: float) -> DataFrame:
+def _links(keyed: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links a, b between digests of similar paragraphs with different content.
 
+    ``keyed`` has the digest and the band keys of every paragraph, ``lines`` its content.
+
     Paragraphs that share a band's key are a bucket, within which every pair is compared:
     in a join up to ``SMALL_BUCKET`` paragraphs, in blocks beyond that.
     """
-    bands = bands_for(similarity)
-    entries = lines.select("digest", F.posexplode(_band_keys(F.col("content"), bands)).alias("band", "key")).distinct().checkpoint()
-    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(buckets, ["band", "key"]).checkpoint()
+    entries = keyed.select("digest", "keys").distinct().select("digest", F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    entries = entries.join(buckets, "key").checkpoint()
     known = entries.select("digest").distinct()
     contents = lines.select("digest", "content").join(known, "digest", "left_semi").groupBy("digest").agg(F.min("content").alias("content")).checkpoint()
 
-    small = entries.where(F.col("n") <= SMALL_BUCKET).select("band", "key", F.col("digest").alias("a"))
-    pairs = small.join(small.withColumnRenamed("a", "b"), ["band", "key"]).where("a < b")
+    small = entries.where(F.col("n") <= SMALL_BUCKET).select("key", F.col("digest").alias("a"))
+    pairs = small.join(small.withColumnRenamed("a", "b"), "key").where("a < b")
     large = entries.where(F.col("n") > SMALL_BUCKET)
     return _similar(pairs, contents, similarity).union(_similar_in_blocks(large, contents, similarity))
 
@@ -170,8 +174,10 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, least_w
     """
     ensure_checkpointing(docs.sparkSession)
     lines = paragraphs(docs, least_words)
-    classes = components(_links(lines, similarity)).select(F.col("node").alias("digest"), "component")
-    found = lines.drop("content").join(classes, "digest", "left").select(
+    keys = _band_keys(F.col("content"), bands_for(similarity)).alias("keys")
+    keyed = lines.select("doc_id", "line", "n_words", "digest", keys).checkpoint()
+    classes = components(_links(keyed, lines, similarity)).select(F.col("node").alias("digest"), "component")
+    found = keyed.join(classes, "digest", "left").select(
         "doc_id", "line", "n_words", F.coalesce("component", "digest").alias("passage")
     ).checkpoint()
     place = F.struct("doc_id", "line")
