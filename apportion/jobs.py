@@ -15,6 +15,7 @@ from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports
 from apportion.operators.allocation import Allocation
 from apportion.operators.allocation import project_category_emissions as per_category
+from apportion.sources.workbooks import BILL_SHEET, USAGE_SHEET, workbook_rows
 from apportion.sources.tables import (
     BILL_EXPORT_TABLE,
     BILL_TABLE,
@@ -37,6 +38,17 @@ def allocation_of(spark: SparkSession, source_dir: str, settings: C.Settings | N
 # --- cleaning and parsing -------------------------------------------------------------
 
 
+def scan_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both sheets of every file in the ``workbooks`` table as one table, with the sheet's name."""
+    files = read_table(spark, source_dir, "workbooks").select(
+        F.col("source_file").alias("path"), F.col("file_modified").alias("modificationTime"), "content"
+    )
+    bill, usage = workbook_rows(files)
+    return bill.select(F.lit(BILL_SHEET).alias("sheet"), "*").unionByName(
+        usage.select(F.lit(USAGE_SHEET).alias("sheet"), "*"), allowMissingColumns=True
+    )
+
+
 def clean_bill(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_bill(read_table(spark, source_dir, BILL_TABLE))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from apportion import config as C
 from apportion.functions import positive, sum0
-from apportion.operators.cleaning import ensure_clean_bill, ensure_clean_usage
+from apportion.operators.cleaning import clean_both
 from apportion.operators.skew import hot_keys, salted_join
 
 USAGE_ROWS = "_usage_rows"
@@ -256,7 +256,7 @@ class Allocation:
 
     @classmethod
     def of(cls, bill: DataFrame, usage: DataFrame, settings: C.Settings | None = None) -> Allocation:
-        return cls(ensure_clean_bill(bill), ensure_clean_usage(usage), settings or C.Settings())
+        return cls(*clean_both(bill, usage), settings or C.Settings())
 
     @cached_property
     def stats(self) -> DataFrame:

@@ -6,8 +6,9 @@ columns as they are and is idempotent (cleaning twice equals cleaning once).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from apportion import config as C
 from apportion.functions import (
@@ -17,7 +18,7 @@ from apportion.functions import (
     parse_percent,
     strict_number,
 )
-from apportion.sources.tables import require_columns
+from apportion.sources.tables import missing_columns, require_columns
 
 
 def _with_bill_keys(df: DataFrame) -> DataFrame:
@@ -29,11 +30,22 @@ def _with_bill_keys(df: DataFrame) -> DataFrame:
     )
 
 
+def _number(df: DataFrame, name: str) -> Column:
+    """A numeric column with NaN as null; one held as text is read strictly."""
+    text = isinstance(df.schema[name].dataType, StringType)
+    return nan_to_null(strict_number(name, name) if text else F.col(name))
+
+
+def _lineage(df: DataFrame) -> list[str]:
+    """Those of the export lineage columns that a source has; files read by name have no line numbers."""
+    return [c for c in C.EXPORT_LINEAGE if c in df.columns]
+
+
 def clean_bill(bill: DataFrame) -> DataFrame:
     """Bill sheet rows: text defaulted and stripped, NaN amounts null, two composite keys."""
     df = require_columns(bill, C.BILL_REQUIRED, "bill")
     df = df.withColumns({c: clean_text(c) for c in C.BILL_TEXT})
-    df = df.withColumn(C.AMOUNT, nan_to_null(C.AMOUNT))
+    df = df.withColumn(C.AMOUNT, _number(df, C.AMOUNT))
     return _with_bill_keys(df)
 
 
@@ -44,24 +56,22 @@ def clean_project(usage: DataFrame) -> DataFrame:
     df = require_columns(usage, C.USAGE_REQUIRED, "project usage")
     df = df.withColumnRenamed("project", "project_id")
     df = df.withColumns({c: clean_text(c) for c in C.USAGE_TEXT})
-    df = df.withColumn(C.SHARE, nan_to_null(C.SHARE))
+    df = df.withColumn(C.SHARE, _number(df, C.SHARE))
     return df.withColumn("project_key_provider_sku", composite_key(*C.KEY))
 
 
-def is_clean_usage(df: DataFrame) -> bool:
-    return "project_id" in df.columns and "project" not in df.columns
-
-
-def is_clean_bill(df: DataFrame) -> bool:
-    return "bill_key_full_grain" in df.columns
-
-
-def ensure_clean_bill(bill: DataFrame) -> DataFrame:
-    return bill if is_clean_bill(bill) else clean_bill(bill)
-
-
-def ensure_clean_usage(usage: DataFrame) -> DataFrame:
-    return usage if is_clean_usage(usage) else clean_project(usage)
+def clean_both(bill: DataFrame, usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sheets cleaned; fails naming the missing columns of both at once."""
+    project = "project_id" if "project_id" in usage.columns else "project"
+    required = [project if c == "project" else c for c in C.USAGE_REQUIRED]
+    missing = {
+        "bill": missing_columns(bill.columns, C.BILL_REQUIRED),
+        "project usage": missing_columns(usage.columns, required),
+    }
+    if any(missing.values()):
+        found = "; ".join(f"{label}: {', '.join(names)}" for label, names in missing.items() if names)
+        raise ValueError(f"missing required columns: {found}")
+    return clean_bill(bill), clean_project(usage)
 
 
 def clean_bill_export(export: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ def clean_bill_export(export: DataFrame) -> DataFrame:
     df = df.withColumns({c: clean_text(c) for c in C.BILL_TEXT})
     df = df.withColumn(C.AMOUNT, strict_number(C.AMOUNT, C.AMOUNT))
     return _with_bill_keys(df).select(
-        *C.EXPORT_LINEAGE, *C.BILL_TEXT, C.AMOUNT, "bill_key_provider_sku", "bill_key_full_grain"
+        *_lineage(df), *C.BILL_TEXT, C.AMOUNT, "bill_key_provider_sku", "bill_key_full_grain"
     )
 
 
@@ -84,7 +94,7 @@ def clean_usage_export(export: DataFrame) -> DataFrame:
     df = df.withColumns({c: clean_text(c) for c in C.USAGE_TEXT})
     df = df.withColumn(C.SHARE, parse_percent("emissions_pct_of_total"))
     df = df.withColumn("project_key_provider_sku", composite_key(*C.KEY))
-    return df.select(*C.EXPORT_LINEAGE, *C.USAGE_TEXT, C.SHARE, "project_key_provider_sku")
+    return df.select(*_lineage(df), *C.USAGE_TEXT, C.SHARE, "project_key_provider_sku")
 
 
 def percent_shares(export: DataFrame) -> DataFrame:

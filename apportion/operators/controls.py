@@ -49,21 +49,25 @@ def export_cross_check(
     )
 
 
-def load_totals(bill: DataFrame, usage: DataFrame, bill_export: DataFrame, usage_export: DataFrame) -> DataFrame:
-    """Sheet totals, export totals and their deltas as one row."""
-    cross = row_scalar(export_cross_check(bill, usage, bill_export, usage_export))
+def load_totals(
+    bill: DataFrame, usage: DataFrame, bill_export: DataFrame | None, usage_export: DataFrame | None
+) -> DataFrame:
+    """Sheet totals, export totals and their deltas as one row; null for an export that is not there."""
+    none = F.lit(None).cast("double")
+    kg, share = none, none
+    if bill_export is not None:
+        total = normalize_headers(bill_export).agg(sum0(strict_number(C.AMOUNT, C.AMOUNT)).alias("s"))
+        kg = row_scalar(total)["s"]
+    if usage_export is not None:
+        total = normalize_headers(usage_export).agg(sum0(parse_percent("emissions_pct_of_total")).alias("s"))
+        share = row_scalar(total)["s"]
     return sheet_totals(bill, usage).select(
         "workbook_bill_total_kg",
         "workbook_project_share_total",
-        *[
-            cross[c].alias(c)
-            for c in (
-                "bill_csv_total_kg",
-                "bill_csv_delta_vs_workbook_kg",
-                "project_csv_share_total",
-                "project_csv_delta_vs_workbook_share",
-            )
-        ],
+        kg.alias("bill_csv_total_kg"),
+        (kg - F.col("workbook_bill_total_kg")).alias("bill_csv_delta_vs_workbook_kg"),
+        share.alias("project_csv_share_total"),
+        (share - F.col("workbook_project_share_total")).alias("project_csv_delta_vs_workbook_share"),
     )
 
 

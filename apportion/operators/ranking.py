@@ -2,7 +2,8 @@
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
 Instead, rows are range-partitioned on the full sort order (Spark samples the
-bounds), ranked and summed within each range, and each range's offsets (rows
+bounds) and written once to the checkpoint folder, so that every later step sees the
+same ranges.  They are ranked and summed within each range, and each range's offsets (rows
 and sum before it) come from a table with one row per range, which is small by
 construction and broadcast back.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions import safe_ratio, scaled_count
+from apportion.sources.workspace import ensure_checkpointing
 
 _PART = "_range"
 
@@ -40,7 +42,8 @@ def rank_with_running_sum(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(value, ties)
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    ensure_checkpointing(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
     within = Window.partitionBy(_PART).orderBy(*order)
     local = ranged.withColumns(
         {

@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 
 from apportion import config as C
 
-# The per-file version table has one row per workbook file; it is broadcast only
-# when counting shows it below this many rows, else joined by a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its row count; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def latest_rows(rows: DataFrame) -> DataFrame:
     """Rows of each source file's latest version, each (file, version, sheet row) once."""
     file_col, version_col = C.LINEAGE[0], C.LINEAGE[1]
     latest = rows.groupBy(file_col).agg(F.max(version_col).alias(version_col))
-    winners = rows.join(broadcast_if_small(latest), [file_col, version_col], "left_semi")
+    winners = rows.join(latest, [file_col, version_col], "left_semi")
     return winners.dropDuplicates(list(C.LINEAGE))
 
 

@@ -197,15 +197,20 @@ class LoadedSources:
 
     bill: DataFrame
     usage: DataFrame
-    bill_export: DataFrame
-    usage_export: DataFrame
+    bill_export: DataFrame | None
+    usage_export: DataFrame | None
     totals: DataFrame
 
 
 def load_sources(
-    bill: DataFrame, usage: DataFrame, bill_export: DataFrame, usage_export: DataFrame
+    bill: DataFrame,
+    usage: DataFrame,
+    bill_export: DataFrame | None = None,
+    usage_export: DataFrame | None = None,
 ) -> LoadedSources:
-    """Check and clean both sheets and both exports; control totals compare export with sheet.
+    """Check and clean both sheets and the exports there are; control totals compare export with sheet.
+
+    Either export may be left out; its totals are then null.
 
     Every table is checked for its required columns before anything is read, and
     the error names all missing columns of each table.
@@ -217,7 +222,7 @@ def load_sources(
         (BILL_EXPORT_TABLE, bill_export, C.BILL_EXPORT_REQUIRED),
         (USAGE_EXPORT_TABLE, usage_export, C.USAGE_EXPORT_REQUIRED),
     ):
-        missing = missing_columns(df.columns, required)
+        missing = missing_columns(df.columns, required) if df is not None else []
         if missing:
             problems.append(f"{label}: {', '.join(missing)}")
     if problems:
@@ -225,8 +230,8 @@ def load_sources(
     return LoadedSources(
         bill=cleaning.clean_bill(bill),
         usage=cleaning.clean_project(usage),
-        bill_export=cleaning.clean_bill_export(bill_export),
-        usage_export=cleaning.clean_usage_export(usage_export),
+        bill_export=cleaning.clean_bill_export(bill_export) if bill_export is not None else None,
+        usage_export=cleaning.clean_usage_export(usage_export) if usage_export is not None else None,
         totals=controls.load_totals(bill, usage, bill_export, usage_export),
     )
 
@@ -332,7 +337,9 @@ def merge_into_curated(spark: SparkSession, incoming: DataFrame, curated_path: s
     overwrite); within them the latest version wins.  Returns the curated table.
     """
     try:
-        existing = spark.read.parquet(curated_path)
+        # The schema is given, since a file name made of digits would be read as a number.
+        existing = spark.read.schema(incoming.schema).parquet(curated_path)
+        existing.limit(0).collect()
     except AnalysisException:
         existing = None
     ensure_checkpointing(spark)
@@ -346,7 +353,7 @@ def merge_into_curated(spark: SparkSession, incoming: DataFrame, curated_path: s
         .partitionBy(C.LINEAGE[0])
         .parquet(curated_path)
     )
-    return spark.read.parquet(curated_path).select(*incoming.columns)
+    return spark.read.schema(incoming.schema).parquet(curated_path).select(*incoming.columns)
 
 
 def curated_bill(spark: SparkSession, bill: DataFrame, curated_path: str) -> DataFrame:

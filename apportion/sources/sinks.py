@@ -1,7 +1,8 @@
 """File sinks for published outputs, and readers that load them back.
 
 Tables are written as CSV folders with a header; text is quoted as needed with
-doubled quotes inside, so commas, quotes and newlines survive a round trip.
+doubled quotes inside, so commas, quotes and newlines survive a round trip, as do
+blanks at either end of a text and the microseconds of a timestamp.
 One-row records are written as one JSON object with null fields kept.  Every
 write replaces what was there.
 """
@@ -15,8 +16,14 @@ from pyspark.sql.types import StringType, StructType
 # Nulls are written as nothing, empty strings as "".  On reading, a quoted empty
 # field first becomes a private marker (so it is not taken for null) and then ''.
 _EMPTY_MARKER = "\u0000empty\u0000"
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+_SAME_VALUES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_OPTIONS = {**_SAME_VALUES, "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
 READ_CSV_OPTIONS = {
+    **_SAME_VALUES,
     "header": "true",
     "quote": '"',
     "escape": '"',
