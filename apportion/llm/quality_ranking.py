@@ -48,6 +48,10 @@ def features(text: str | None) -> np.ndarray:
     ])
 
 
+def feature_rows(texts: Sequence[str | None]) -> np.ndarray:
+    return np.array([features(t) for t in texts], float).reshape(len(texts), len(features("")))
+
+
 @dataclass
 class Ranking:
     """Scores are logistic around ``threshold``, where they are ``AT_THRESHOLD``."""
@@ -94,7 +98,7 @@ def train(labels: DataFrame, texts: DataFrame, per_label: int = PER_LABEL) -> Ra
     """
     share = labels.agg(F.avg("label")).first()[0]
     sample = labelled_sample(labels, texts, per_label).orderBy("label", F.xxhash64("text")).toPandas()
-    rows = np.array([features(t) for t in sample["text"]]).reshape(len(sample), -1)
+    rows = feature_rows(sample["text"])
     return fit(rows, sample["label"].to_numpy(), 1 - share if share is not None else 0.0)
 
 
@@ -108,7 +112,6 @@ def scored(docs: DataFrame, ranking: Ranking) -> DataFrame:
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            rows = np.array([features(t) for t in batch]).reshape(len(batch), -1)
-            yield pd.Series(ranking.score(rows) if len(batch) else [], dtype=float)
+            yield pd.Series(ranking.score(feature_rows(batch)), dtype=float)
 
     return docs.select("doc_id", score("text").alias("score"))

@@ -21,6 +21,7 @@ VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
 LEAST_REVISIT_BYTES = 1000
+PIECE = 1 << 14
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COLUMNS = (
     "archive string, offset bigint, length bigint, record_type string, record_id string, refers_to string, "
@@ -47,7 +48,7 @@ def page_of(record: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record for each row of ``pages`` (page_id, url, html) to new archives in ``folder``.
+    """Write a record for each row of ``pages`` (page_id, url, html) to new gzipped archives in ``folder``.
 
     Of pages with equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one with the
     largest page_id is a response and the others are revisits that refer to it.
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
     # The writer's line separator is what ends a WARC record.
-    rows.select(F.concat(head, block)).write.option("lineSep", "\r\n\r\n").text(folder)
+    rows.select(F.concat(head, block)).write.option("lineSep", "\r\n\r\n").text(folder, compression="gzip")
 
 
 @dataclass
@@ -126,16 +127,21 @@ def parse_record(data: bytes, at: int) -> Record:
     return Record(at, stop + len(END), headers, payload, size, digest)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
-    unpack = zlib.decompressobj(wbits=31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise Damaged(f"gzip: {e}") from None
-    if not unpack.eof:
-        raise Damaged("gzip: the member does not end")
-    return content, len(data) - len(unpack.unused_data)
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What can be unpacked of the gzip member at ``at``, where that ends, and what is wrong with the rest."""
+    unpack, content, problem = zlib.decompressobj(wbits=31), [], ""
+    end = at
+    while not unpack.eof and end < len(data) and not problem:
+        try:
+            content.append(unpack.decompress(data[end : end + PIECE]))
+            end += PIECE
+        except zlib.error as e:
+            problem = f"gzip: {e}"
+    if unpack.eof:
+        end = min(end, len(data)) - len(unpack.unused_data)
+    elif not any(content):
+        raise Damaged(problem or "gzip: the member does not end")
+    return b"".join(content), min(end, len(data)), problem or ("" if unpack.eof else "gzip: the member does not end")
 
 
 def _next(data: bytes, at: int) -> int:
@@ -154,11 +160,16 @@ def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
         found: list[Record | tuple[int, int, str]]
         try:
             if data.startswith(MEMBER, at):
-                content, end = _member(data, at)
+                content, end, broken = _member(data, at)
                 found = [
                     Record(at, end, x.headers, x.payload, x.payload_bytes, x.digest) if isinstance(x, Record) else (at, end, x[2])
                     for x in salvage(content)
                 ]
+                if broken:
+                    # Records that came out whole are kept; the search goes on behind them.
+                    after = _next(data, max(end - 1, at))
+                    found = [*(x for x in found if isinstance(x, Record)), (end, after, broken)]
+                    end = after
             else:
                 record = parse_record(data, at)
                 found, end = [record], record.end
