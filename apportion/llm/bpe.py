@@ -17,14 +17,14 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 NEVER = 1 << 60
 SHORT = 256
 WORDS_KEPT = 400_000
+ROWS_OUT = 256
 
 
 def byte_letters() -> list[str]:
@@ -156,17 +156,21 @@ def encoded(docs: DataFrame, vocabulary_file: str, ids: bool = True) -> DataFram
     with open(vocabulary_file, encoding="utf-8") as f:
         spec = f.read()
 
-    @F.pandas_udf("n_tokens bigint, ids array<int>, ids_sha256 string, decoded_sha256 string")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(spec)
         encoder = Encoder(vocabulary)
-        for batch in texts:
-            rows = []
-            for text in batch:
-                found = encoder.encode(text)
-                digest = hashlib.sha256(found.astype("<u4").tobytes()).hexdigest()
-                decoded = hashlib.sha256(vocabulary.decode(found.tolist()).encode()).hexdigest()
-                rows.append((len(found), found.astype(np.int32) if ids else None, digest, decoded))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", encode("text").alias("found")).select("doc_id", "found.*")
+        for whole in batches:
+            # Small batches go back, so a task holds the ids of few texts at a time.
+            for at in range(0, whole.num_rows, ROWS_OUT):
+                batch = whole.slice(at, ROWS_OUT)
+                found = [encoder.encode(text) for text in batch.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32)) if ids else pa.nulls(len(found), pa.list_(pa.int32()))
+                digests = [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in found]
+                decoded = [hashlib.sha256(vocabulary.decode(x.tolist()).encode()).hexdigest() for x in found]
+                columns = [batch.column("doc_id"), pa.array(np.diff(ends), pa.int64()), lists, pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_tokens bigint, ids array<int>, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
