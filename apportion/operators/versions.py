@@ -20,16 +20,3 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy(file_col).agg(F.max(version_col).alias(version_col))
     winners = rows.join(latest, [file_col, version_col], "left_semi")
     return winners.dropDuplicates(list(C.LINEAGE))
-
-
-def merge_latest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The curated rows of the files ``incoming`` touches, after merging it into ``existing``.
-
-    Only files present in ``incoming`` are returned (they replace those files'
-    partitions); files it does not touch keep their curated rows untouched.
-    """
-    if existing is None:
-        return latest_rows(incoming)
-    touched = incoming.select(C.LINEAGE[0]).distinct()
-    current = existing.select(*incoming.columns).join(touched, [C.LINEAGE[0]], "left_semi")
-    return latest_rows(current.unionByName(incoming))

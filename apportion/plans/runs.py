@@ -2,8 +2,7 @@
 
 Each run builds lazy DataFrames, evaluates the reconciliation before its first
 write (a run that does not add up publishes nothing), then writes.  Shared
-intermediate tables are checkpointed to the cluster's shared folder, which cuts
-their lineage so a lost executor does not replay the whole allocation.
+intermediate tables are persisted for the length of the run.
 
 The ``*_job`` functions take (spark, source_dir) and keep their files under
 ``spark.checkpoint.dir`` (see :mod:`apportion.sources.workspace`).
@@ -29,6 +28,7 @@ from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports, versions
 from apportion.operators.allocation import Allocation
 from apportion.sources import sinks
+from apportion.sources.buckets import BUCKET, BucketTable, bucket_of, touched_buckets
 from apportion.sources.tables import (
     BILL_EXPORT_TABLE,
     BILL_TABLE,
@@ -37,7 +37,7 @@ from apportion.sources.tables import (
     missing_columns,
     read_table,
 )
-from apportion.sources.workspace import ensure_checkpointing, job_dir
+from apportion.sources.workspace import job_dir
 
 RECORD_OUTPUTS = ("source_audit", "source_notes", "calculation_summary")
 
@@ -330,30 +330,23 @@ def stack_reports(tables: dict[str, DataFrame]) -> DataFrame:
 # --- curated latest-version tables --------------------------------------------------------
 
 
+CURATED_BUCKETS = 64
+
+
 def merge_into_curated(spark: SparkSession, incoming: DataFrame, curated_path: str) -> DataFrame:
-    """Upsert cleaned sheet rows into a curated table partitioned by source file.
+    """Upsert cleaned sheet rows into a curated table, where each file's latest version wins.
 
-    Only the partitions of files in ``incoming`` are rewritten (dynamic partition
-    overwrite); within them the latest version wins.  Returns the curated table.
+    Files are hashed into buckets, and only the buckets of files in ``incoming`` are read
+    and rewritten.  A merge that stops half-way leaves the table as it was.  Returns the
+    curated table.
     """
-    try:
-        # The schema is given, since a file name made of digits would be read as a number.
-        existing = spark.read.schema(incoming.schema).parquet(curated_path)
-        existing.limit(0).collect()
-    except AnalysisException:
-        existing = None
-    ensure_checkpointing(spark)
-    # Cut the lineage to the curated files before overwriting their partitions.
-    staged = versions.merge_latest(existing, incoming).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = staged.checkpoint(eager=True)
-    staged.unpersist()
-    (
-        winners.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(C.LINEAGE[0])
-        .parquet(curated_path)
-    )
-    return spark.read.schema(incoming.schema).parquet(curated_path).select(*incoming.columns)
+    file, version, sheet_row = C.LINEAGE
+    table = BucketTable(spark, curated_path)
+    rows = incoming.dropna(subset=[file, version]).withColumn(BUCKET, bucket_of([file], CURATED_BUCKETS))
+    if touched := touched_buckets(rows):
+        merged = table.read(rows.schema, touched).unionByName(rows)
+        table.replace(versions.latest_rows(merged), touched, [sheet_row])
+    return table.read(incoming.schema)
 
 
 def curated_bill(spark: SparkSession, bill: DataFrame, curated_path: str) -> DataFrame:
@@ -422,12 +415,12 @@ def load_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_latest_bill_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bill = read_table(spark, source_dir, BILL_TABLE)
-    return curated_bill(spark, bill, job_dir(spark, "curated_bill", source_dir))
+    return curated_bill(spark, bill, job_dir(spark, "curated_bill_rows", source_dir))
 
 
 def merge_latest_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     usage = read_table(spark, source_dir, USAGE_TABLE)
-    return curated_usage(spark, usage, job_dir(spark, "curated_usage", source_dir))
+    return curated_usage(spark, usage, job_dir(spark, "curated_usage_rows", source_dir))
 
 
 def project_emissions_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,8 +429,8 @@ def project_emissions_latest_job(spark: SparkSession, source_dir: str) -> DataFr
         spark,
         bill,
         usage,
-        job_dir(spark, "curated_bill", source_dir),
-        job_dir(spark, "curated_usage", source_dir),
+        job_dir(spark, "curated_bill_rows", source_dir),
+        job_dir(spark, "curated_usage_rows", source_dir),
         job_dir(spark, "project_emissions_latest", source_dir),
     )
 

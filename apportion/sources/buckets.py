@@ -1,0 +1,96 @@
+"""Parquet tables in hash buckets whose contents can be replaced without risk.
+
+Every bucket has two slots.  New contents go to the slot that is not in use, and a small
+manifest then names the slot in use for each bucket.  The manifest has two sides itself
+and is written, as one file, to the side that holds the older version.  A writer that
+stops at any point leaves the earlier contents in use, and a repeat of its write replaces
+what it left behind.  One writer at a time may change a table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "bucket"
+SLOT = "slot"
+MANIFEST = "version bigint, bucket int, slot int"
+WRITERS = 4
+
+
+def bucket_of(columns: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row by the hash of ``columns``, the same on every run."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The buckets that ``rows`` fall in; there are never more than the table has buckets."""
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
+
+
+class BucketTable:
+    """The table in the folder ``path``; rows carry their bucket in the column ``bucket``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _manifest(self) -> tuple[int, dict[int, int]]:
+        """The latest version and the slot in use for each bucket; version 0 is an empty table."""
+        sides = []
+        for side in (0, 1):
+            try:
+                rows = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest/{side}").collect()
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []
+            sides.append((max((r["version"] for r in rows), default=0), {r[BUCKET]: r[SLOT] for r in rows}))
+        return max(sides, key=lambda side: side[0])
+
+    def _switch(self, version: int, slots: dict[int, int]) -> None:
+        """Put ``slots`` in use."""
+        rows = self.spark.createDataFrame([(version, b, s) for b, s in slots.items()], MANIFEST)
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/{version % 2}")
+
+    def read(self, schema: StructType | str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows in use, of all buckets or of ``buckets`` only; other buckets and slots are not scanned.
+
+        ``schema`` names the columns to return.  The rows stay readable during the next write.
+        """
+        empty = self.spark.createDataFrame([], schema)
+        _, slots = self._manifest()
+        wanted = slots.keys() if buckets is None else slots.keys() & set(buckets)
+        if not wanted:
+            return empty
+        in_slot = [(F.col(SLOT) == s) & F.col(BUCKET).isin([b for b in wanted if slots[b] == s]) for s in (0, 1)]
+        return self.spark.read.parquet(f"{self.path}/data").where(in_slot[0] | in_slot[1]).select(*empty.columns)
+
+    def replace(self, rows: DataFrame, buckets: Iterable[int], spread: Sequence[str]) -> None:
+        """Make ``rows`` the whole contents of ``buckets``; each of these must have a row.
+
+        The hash of the columns ``spread`` deals a bucket to up to ``WRITERS`` tasks, so
+        one large key does not end in one task.
+        """
+        version, slots = self._manifest()
+        fresh = {b: 1 - slots.get(b, 1) for b in buckets}
+        slot = F.when(F.col(BUCKET).isin([b for b, s in fresh.items() if s]), 1).otherwise(0)
+        (
+            rows.withColumn(SLOT, slot)
+            .repartition(BUCKET, bucket_of(spread, WRITERS))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, SLOT)
+            .parquet(f"{self.path}/data")
+        )
+        self._switch(version + 1, slots | fresh)
+
+    def upsert(self, changed: DataFrame, buckets: Iterable[int], key: Sequence[str]) -> None:
+        """Put ``changed`` in place of the rows with the same ``key``; other rows of ``buckets`` stay."""
+        old = self.read(changed.schema, buckets)
+        same = reduce(Column.__and__, [old[c].eqNullSafe(changed[c]) for c in (BUCKET, *key)])
+        self.replace(old.join(changed, same, "left_anti").unionByName(changed), buckets, key)

@@ -15,11 +15,12 @@ checkpoint after a stop, so nothing is lost or counted twice).  In update output
 mode each micro-batch hands ``foreachBatch`` only the groups whose sums changed.
 Keys are hashed into a fixed number of buckets; the job keeps a mirror of the
 sums, each bucket's contribution to the project totals and each bucket's bill
-totals as Parquet tables partitioned by bucket, and rewrites only the buckets a
-batch touched.  The published project totals are the sum of the bucket
+totals as bucketed tables (:mod:`apportion.sources.buckets`), and rewrites only the
+buckets a batch touched.  The published project totals are the sum of the bucket
 contributions, so a batch costs the touched buckets plus the size of the output,
-not the whole key state.  The changed sums are absolute values, so replaying a
-batch after a failure rewrites the same rows.  Nothing is dropped for lateness.
+not the whole key state.  The changed sums are absolute values and a bucket's earlier
+contents stay in use until the new ones are complete, so a batch that is replayed after a
+stop at any point gives the same tables.  Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from apportion import config as C
 from apportion.functions import positive, safe_ratio, sum0
 from apportion.operators import cleaning
 from apportion.operators.allocation import KG, MATCHED_SHARE
+from apportion.sources.buckets import BUCKET, BucketTable, bucket_of, touched_buckets
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE
 from apportion.sources.workspace import job_dir
 from apportion.streaming.sources import table_stream
@@ -51,62 +53,19 @@ class StreamReconciliationError(RuntimeError):
     """A micro-batch's allocated plus overhead did not add back to the billed total."""
 
 
-BUCKET = "bucket"
 STATE_BUCKETS = 64
 _MARKER = "_marker"
 
 
 def key_bucket(buckets: int) -> Column:
-    """The state bucket of a row's key (a stable hash, the same on every run)."""
-    return F.pmod(F.xxhash64(*C.KEY), F.lit(buckets)).cast("int")
+    """The state bucket of a row's key."""
+    return bucket_of(C.KEY, buckets)
 
 
 def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite only the bucket partitions present in ``df``; other buckets stay as they are.
-
-    Each bucket is written by one task, so a bucket is one file rather than one
-    file per task.  Size ``buckets`` so that one bucket of state fits a task.
-    """
-    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def upsert_buckets(changed: DataFrame, path: str, group: tuple[str, ...], staging: str) -> DataFrame:
-    """Put ``changed`` (absolute values per group) into the bucketed table at ``path``.
-
-    Reads only the touched buckets (partition pruning), keeps their rows for
-    groups that did not change, and returns the new contents of those buckets.
-    The new contents go through ``staging`` first because a table cannot be
-    overwritten while it is being read.  The touched bucket numbers are at most
-    the bucket count, so they are fetched to plan the pruning.
-    """
-    spark = changed.sparkSession
-    merged = changed
-    if _exists(spark, path):
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        same = [old[c].eqNullSafe(changed[c]) for c in (BUCKET, *group)]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        merged = old.join(changed, cond, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    _replace_buckets(fresh, path)
-    return fresh
-
-
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -122,8 +81,8 @@ def streaming_weights(
 ):
     """Maintain the per-key usage weights of a usage stream in ``target``; returns the query.
 
-    ``target`` is partitioned by key bucket; each batch rewrites the buckets of the
-    keys whose weight changed.
+    Each batch rewrites the buckets of the keys whose weight changed.  Read the weights
+    with :func:`current_weights`.
     """
     usage = cleaning.clean_project(usage_rows)
     weights = usage.groupBy(key_bucket(buckets).alias(BUCKET), *C.KEY).agg(sum0(C.SHARE).alias(C.WEIGHT))
@@ -131,8 +90,8 @@ def streaming_weights(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not changed.isEmpty():
-                upsert_buckets(changed, target, C.KEY, f"{target}/_staging")
+            if touched := touched_buckets(changed):
+                BucketTable(batch.sparkSession, target).upsert(changed, touched, C.KEY)
         finally:
             changed.unpersist()
 
@@ -144,6 +103,11 @@ def streaming_weights(
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
+def current_weights(spark: SparkSession, target: str) -> DataFrame:
+    """The key weights that a stream maintains in ``target``; no rows if nothing arrived yet."""
+    return BucketTable(spark, target).read(WEIGHTS_SCHEMA)
+
+
 # --- allocation ---------------------------------------------------------------------------
 
 
@@ -236,11 +200,6 @@ def reconciled_totals(bill_totals: DataFrame, emissions: DataFrame, tolerance: f
     )
 
 
-def totals_from_sums(sums: DataFrame, emissions: DataFrame, tolerance: float) -> DataFrame:
-    """Portfolio totals from the whole per-key state and the project emissions."""
-    return reconciled_totals(bill_totals_from_sums(sums), emissions, tolerance)
-
-
 def bucket_contributions(state: DataFrame) -> DataFrame:
     """Each bucket's contribution to the project totals, plus one marker row per bucket.
 
@@ -295,15 +254,19 @@ def streaming_allocation(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        sums_table = BucketTable(spark, f"{state_dir}/sums")
+        parts_table = BucketTable(spark, f"{state_dir}/contributions")
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if changed.isEmpty():
+            touched = touched_buckets(changed)
+            if not touched:
                 return
-            state = upsert_buckets(changed, f"{state_dir}/sums", GROUP, f"{state_dir}/staging")
+            sums_table.upsert(changed, touched, GROUP)
         finally:
             changed.unpersist()
-        _replace_buckets(bucket_contributions(state), f"{state_dir}/contributions")
-        contributions = spark.read.parquet(f"{state_dir}/contributions")
+        parts = bucket_contributions(sums_table.read(batch.schema, touched))
+        parts_table.replace(parts, touched, ("project_id", "region"))
+        contributions = parts_table.read(parts.schema)
         emissions = contributions.where(~F.col(_MARKER)).groupBy("project_id", "region").agg(
             F.sum(KG).alias(KG), F.sum(MATCHED_SHARE).alias(MATCHED_SHARE)
         )
@@ -323,13 +286,13 @@ def streaming_allocation(
 
 
 def streaming_sku_weights_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = job_dir(spark, "streaming_weights_by_bucket", source_dir)
+    base = job_dir(spark, "streaming_weights", source_dir)
     streaming_weights(table_stream(spark, source_dir, USAGE_TABLE), f"{base}/weights", f"{base}/checkpoint").awaitTermination()
-    return _read_or_empty(spark, f"{base}/weights", WEIGHTS_SCHEMA).select(*C.KEY, C.WEIGHT)
+    return current_weights(spark, f"{base}/weights")
 
 
 def _allocation(spark: SparkSession, source_dir: str) -> str:
-    base = job_dir(spark, "streaming_allocation_by_bucket", source_dir)
+    base = job_dir(spark, "streaming_allocation", source_dir)
     streaming_allocation(
         table_stream(spark, source_dir, BILL_TABLE),
         table_stream(spark, source_dir, USAGE_TABLE),

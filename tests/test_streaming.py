@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from apportion.operators.allocation import Allocation
 from apportion.operators.metrics import portfolio_totals
+from apportion.sources import buckets
 from apportion.sources.tables import read_table
 from apportion.streaming import ingest, totals
 from apportion.streaming.sources import file_stream
@@ -55,7 +57,7 @@ def test_weights_stream_resumes_without_loss_or_double_counting(spark, folders):
         land(p, f"{folders}/landing_usage")
     stream = file_stream(spark, f"{folders}/landing_usage", max_files_per_trigger=1)
     totals.streaming_weights(stream, target, ckpt).awaitTermination()
-    got = as_map(spark.read.parquet(target), ["provider", "sku_description"], "total_project_share_for_sku")
+    got = as_map(totals.current_weights(spark, target), ["provider", "sku_description"], "total_project_share_for_sku")
     want = as_map(Allocation.of(read_table(spark, data_dir("odd"), "bill_skus"), usage).weights,
                   ["provider", "sku_description"], "total_project_share_for_sku")
     assert got.keys() == want.keys()
@@ -171,7 +173,41 @@ def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders
 
 
 def bucket_files(folder):
-    return {d: sorted(os.listdir(os.path.join(folder, d))) for d in os.listdir(folder) if d.startswith("bucket=")}
+    """The data files below each bucket's folder."""
+    return {
+        d: sorted(f for _, _, files in os.walk(os.path.join(folder, d)) for f in files if f.endswith(".parquet"))
+        for d in os.listdir(folder)
+        if d.startswith("bucket=")
+    }
+
+
+def test_a_stream_stopped_before_its_state_is_in_use_loses_nothing(spark, folders, monkeypatch):
+    usage = read_table(spark, data_dir("odd"), "project_sku_usage")
+    for part in split_into_files(usage, f"{folders}/staged", 2):
+        land(part, f"{folders}/landing_usage")
+        target, ckpt = f"{folders}/weights", f"{folders}/ckpt"
+        with monkeypatch.context() as stopped:
+            stopped.setattr(buckets.BucketTable, "_switch", lambda *_: 1 / 0)
+            with pytest.raises(StreamingQueryException):
+                totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
+        totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
+    got = as_map(totals.current_weights(spark, target), ["provider", "sku_description"], "total_project_share_for_sku")
+    want = as_map(Allocation.of(read_table(spark, data_dir("odd"), "bill_skus"), usage).weights,
+                  ["provider", "sku_description"], "total_project_share_for_sku")
+    assert got == pytest.approx(want, rel=1e-9, abs=1e-15)
+
+
+def test_one_large_key_is_written_by_several_tasks(spark, folders):
+    rows = spark.range(1000).select(F.lit(3).alias("bucket"), F.lit("hot").alias("key"), F.col("id").alias("project"))
+    table = buckets.BucketTable(spark, f"{folders}/hot")
+    # As in micro-batches; adaptive execution would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.upsert(rows, [3], ["key", "project"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(bucket_files(f"{folders}/hot/data")["bucket=3"]) > 1
+    assert table.read(rows.schema).distinct().count() == 1000
 
 
 def test_weights_stream_rewrites_only_the_buckets_a_batch_touches(spark, folders):
@@ -183,13 +219,13 @@ def test_weights_stream_rewrites_only_the_buckets_a_batch_touches(spark, folders
     target, ckpt = f"{folders}/weights", f"{folders}/ckpt"
     land(f"{folders}/staged_all", f"{folders}/landing_usage")
     totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
-    before = bucket_files(target)
+    before = bucket_files(f"{target}/data")
     land(f"{folders}/staged_one", f"{folders}/landing_usage")
     totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
-    after = bucket_files(target)
+    after = bucket_files(f"{target}/data")
     assert before.keys() == after.keys()
     assert sum(before[b] != after[b] for b in before) == 1
-    got = as_map(spark.read.parquet(target), ["provider", "sku_description"], "total_project_share_for_sku")
+    got = as_map(totals.current_weights(spark, target), ["provider", "sku_description"], "total_project_share_for_sku")
     both = usage.unionByName(one)
     want = as_map(Allocation.of(read_table(spark, data_dir("odd"), "bill_skus"), both).weights,
                   ["provider", "sku_description"], "total_project_share_for_sku")
