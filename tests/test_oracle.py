@@ -16,7 +16,7 @@ from apportion.operators import (
     versions_sql,
 )
 from apportion.plans import runs
-from apportion.streaming import ingest
+from apportion.streaming import ingest, totals
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -84,6 +84,9 @@ CASES = {
     "load_sources": (runs.load_sources_job, controls_sql.LOAD_SOURCES_SQL, {}),
     "stream_ingest_bill": (ingest.stream_ingest_bill_job, versions_sql.INGESTED_BILL_SQL, {}),
     "stream_ingest_usage": (ingest.stream_ingest_usage_job, versions_sql.INGESTED_USAGE_SQL, {}),
+    "streaming_sku_weights": (totals.streaming_sku_weights_job, allocation_sql.SKU_WEIGHTS_SQL, {}),
+    "streaming_project_emissions": (totals.streaming_project_emissions_job, allocation_sql.PROJECT_EMISSIONS_SQL, {}),
+    "streaming_portfolio_totals": (totals.streaming_portfolio_totals_job, metrics_sql.PORTFOLIO_SUMMARY_WIDE_SQL, {}),
     "merge_latest_bill": (runs.merge_latest_bill_job, versions_sql.LATEST_BILL_SQL, {}),
     "merge_latest_usage": (runs.merge_latest_usage_job, versions_sql.LATEST_USAGE_SQL, {}),
     "project_emissions_latest": (runs.project_emissions_latest_job, versions_sql.PROJECT_EMISSIONS_LATEST_SQL, {}),
