@@ -19,11 +19,8 @@ from apportion.operators.allocation import (
     KG,
     MATCHED_SHARE,
     Allocation,
-    ROW_HASH,
     matched_keys,
-    with_row_hash,
 )
-from apportion.operators.skew import salted_join
 
 
 def row_scalar(one_row: DataFrame) -> Column:
@@ -126,13 +123,13 @@ def category_coverage(coverage: DataFrame, category: str) -> DataFrame:
 def region_input_share(a: Allocation) -> DataFrame:
     """Per usage region: total share and the share on keys exactly matched in the bill.
 
-    Each usage row counts once however many bill lines its key has: usage rows are
-    flagged by a (hot-key salted) left join to the matched keys, then summed in one
-    aggregation.
+    Each usage row counts once however many bill lines its key has.  Usage is summed
+    per key and region before it meets the matched keys, so even the most used key
+    brings one row per region to the join.
     """
+    per_key = a.usage.groupBy(*C.KEY, "region").agg(sum0(C.SHARE).alias(C.SHARE))
     keys = matched_keys(a.bill, a.weights).withColumn("_matched", F.lit(True))
-    flagged = salted_join(with_row_hash(a.usage), keys, C.KEY, a.hot, [ROW_HASH], how="left")
-    return flagged.groupBy("region").agg(
+    return per_key.join(keys, list(C.KEY), "left").groupBy("region").agg(
         sum0(C.SHARE).alias("total_input_share"),
         sum0(F.when(F.col("_matched"), F.col(C.SHARE))).alias(MATCHED_SHARE),
     )

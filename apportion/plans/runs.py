@@ -147,7 +147,14 @@ def publish_marts(
     same names.  Returns (portfolio mart, data test failures).
     """
     a = materialize(Allocation.of(bill, usage, settings))
-    a.check_reconciled()
+    try:
+        a.check_reconciled()
+        return _write_marts(spark, a, target_dir)
+    finally:
+        release(a)
+
+
+def _write_marts(spark: SparkSession, a: Allocation, target_dir: str) -> tuple[DataFrame, DataFrame]:
     views = {
         "stg_bill_skus": a.bill,
         "stg_project_sku_usage": a.usage,
@@ -187,7 +194,6 @@ def publish_marts(
     publish("mart_region_proxy_intensity", metrics.region_intensity(a))
     publish("mart_growth_targets", metrics.growth_targets_wide(a))
     tests = publish("data_test_results", checks.data_tests(a))
-    release(a)
     return portfolio_mart, tests
 
 
