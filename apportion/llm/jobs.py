@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm import bpe, exact_dedup, language, mixing, paragraph_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
+from apportion.llm import bpe, exact_dedup, language, mixing, paragraph_dedup, passage_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
 from apportion.llm.sampling import fold
 from apportion.sources.tables import read_table
 from apportion.sources.workspace import shared_dir
@@ -93,8 +93,14 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every occurrence of a paragraph that repeats in the documents, exactly or nearly."""
-    return paragraph_dedup.repeated_paragraphs(_documents(spark, source_dir))
+    """Every occurrence of a passage that repeats in the documents.
+
+    Whole paragraphs repeat exactly or nearly and have a null ``word``; runs of words
+    inside or across paragraphs repeat exactly and begin at that word of the document.
+    """
+    docs = _documents(spark, source_dir)
+    runs = passage_dedup.repeated_runs(docs)
+    return paragraph_dedup.repeated_paragraphs(docs).unionByName(runs, allowMissingColumns=True)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

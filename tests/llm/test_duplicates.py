@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from apportion.llm import exact_dedup, graph, paragraph_dedup, simhash
+from apportion.llm import exact_dedup, graph, paragraph_dedup, passage_dedup, simhash
 
 DOCS = "doc_id bigint, text string, keep_id string, row int"
 
@@ -101,6 +101,26 @@ def test_repeated_paragraphs_equal_all_pairs_compared(spark):
     assert paragraph_dedup.repeated_paragraphs(docs.where("false")).count() == 0
 
 
+def test_runs_shared_inside_longer_lines_are_found(spark):
+    draw = random.Random(6)
+    words = lambda n: [f"w{draw.randrange(500)}" for _ in range(n)]
+    texts = [None, "", " ".join(words(300))]
+    for _ in range(100):
+        run = words(passage_dedup.RUN_WORDS)
+        texts.append(" ".join(words(draw.randrange(90)) + run + words(draw.randrange(90))))
+        broken = "\n".join(" ".join(run[i : i + 7]) for i in range(0, len(run), 7))
+        texts.append(" ".join(words(draw.randrange(90))) + f"\n{broken.upper()} " + " ".join(words(draw.randrange(90))))
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], DOCS)
+    rows = passage_dedup.repeated_runs(docs).collect()
+    assert {(r.doc_id, r.first_doc_id, r.removed) for r in rows} == {(i, i - (i + 1) % 2, i % 2 == 0) for i in range(3, len(texts))}
+    for r in rows:
+        assert r.copies == 2 and r.n_words >= paragraph_dedup.LEAST_WORDS
+        assert texts[r.doc_id].split()[r.word] in texts[r.doc_id].split("\n")[r.line].split()
+        here = " ".join(texts[r.doc_id].lower().split()[r.word : r.word + r.n_words])
+        assert here in " ".join(texts[r.first_doc_id].split())
+    assert passage_dedup.repeated_runs(docs.where("false")).count() == 0
+
+
 def test_bands_find_similar_pairs_almost_surely():
     bands = paragraph_dedup.bands_for(0.8)
     assert (1 - 0.8**paragraph_dedup.BAND_ROWS) ** bands <= 0.001
