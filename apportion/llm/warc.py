@@ -8,6 +8,7 @@ from there, and reports the bytes it skipped.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
 LEAST_REVISIT_BYTES = 1000
 PIECE = 1 << 14
+LEVEL = 6
+UNENDED = "gzip: the member does not end"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COLUMNS = (
     "archive string, offset bigint, length bigint, record_type string, record_id string, refers_to string, "
@@ -48,8 +51,9 @@ def page_of(record: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record for each row of ``pages`` (page_id, url, html) to new gzipped archives in ``folder``.
+    """Write a record for each row of ``pages`` (page_id, url, html) to new archives in ``folder``.
 
+    Each record is a gzip member of its own, so damage costs no other record.
     Of pages with equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one with the
     largest page_id is a response and the others are revisits that refer to it.
     Smaller payloads are always responses.  A null html is an empty payload; a null url
@@ -77,8 +81,27 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
-    # The writer's line separator is what ends a WARC record.
-    rows.select(F.concat(head, block)).write.option("lineSep", "\r\n\r\n").text(folder, compression="gzip")
+    # Spark's writer ends each row with a separator.  A member's last byte is always NUL, so that is the separator.
+    members = _packed(F.concat(head, block, F.lit("\r\n\r\n")).cast("binary"))
+    rows.select(members.cast("string")).write.option("lineSep", "\0").text(folder, compression="none")
+
+
+def member(record: bytes) -> bytes:
+    """The record as a gzip member whose last byte is NUL."""
+    packed = gzip.compress(record, LEVEL, mtime=0)
+    # The last byte counts units of 16 MB; an empty member behind a record that large ends with NUL.
+    return packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0)
+
+
+def _packed(record: Column) -> Column:
+    """Each record as a gzip member without its last byte."""
+
+    @F.pandas_udf("binary")
+    def packed(records: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in records:
+            yield pd.Series([member(r)[:-1] for r in batch], dtype=object)
+
+    return packed(record)
 
 
 @dataclass
@@ -129,19 +152,24 @@ def parse_record(data: bytes, at: int) -> Record:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
     """What can be unpacked of the gzip member at ``at``, where that ends, and what is wrong with the rest."""
-    unpack, content, problem = zlib.decompressobj(wbits=31), [], ""
-    end = at
-    while not unpack.eof and end < len(data) and not problem:
+    unpack, content, end, step = zlib.decompressobj(wbits=31), [], at, PIECE
+    problem = UNENDED
+    while not unpack.eof and end < len(data):
+        before = unpack.copy() if step > 1 else unpack
         try:
-            content.append(unpack.decompress(data[end : end + PIECE]))
-            end += PIECE
+            content.append(unpack.decompress(data[end : end + step]))
+            end += step
         except zlib.error as e:
             problem = f"gzip: {e}"
+            if step == 1:
+                break
+            # What the failing piece holds before the damage comes out byte by byte.
+            unpack, step = before, 1
     if unpack.eof:
-        end = min(end, len(data)) - len(unpack.unused_data)
-    elif not any(content):
-        raise Damaged(problem or "gzip: the member does not end")
-    return b"".join(content), min(end, len(data)), problem or ("" if unpack.eof else "gzip: the member does not end")
+        return b"".join(content), min(end, len(data)) - len(unpack.unused_data), ""
+    if not any(content):
+        raise Damaged(problem)
+    return b"".join(content), min(end, len(data)), problem
 
 
 def _next(data: bytes, at: int) -> int:
@@ -166,10 +194,12 @@ def salvage(data: bytes) -> Iterator[Record | tuple[int, int, str]]:
                     for x in salvage(content)
                 ]
                 if broken:
-                    # Records that came out whole are kept; the search goes on behind them.
-                    after = _next(data, max(end - 1, at))
-                    found = [*(x for x in found if isinstance(x, Record)), (end, after, broken)]
-                    end = after
+                    # Records that came out whole are kept.  Damage may show only members later, so the search
+                    # goes on right behind the start of this one.
+                    end = _next(data, at)
+                    # A record that fills a corrupt member is the corrupt one, even if only its headers are.
+                    alone = broken != UNENDED and len(found) == 1
+                    found = [*(x for x in found if isinstance(x, Record) and not alone), (at, end, broken)]
             else:
                 record = parse_record(data, at)
                 found, end = [record], record.end

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import gzip
 import os
 import random
@@ -120,6 +121,41 @@ def test_archives_come_back_whole_with_revisits(spark):
     assert bytes(back["<urn:page:6>"].payload).decode() == rows[5][2]
 
 
+def test_damage_to_a_written_archive_costs_only_the_records_it_hits(spark):
+    draw = random.Random(13)
+    rows = [(i, f"http://{i}", "".join(draw.choices("abcdefgh <>", k=3000))) for i in range(40)]
+    folder = f"{tempfile.mkdtemp(prefix='archives-')}/w"
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1), folder)
+    names = lambda data: [x.headers["warc-record-id"] for x in warc.salvage(data) if isinstance(x, warc.Record)]
+    total = 0
+    for path in glob.glob(f"{folder}/part-*"):
+        with open(path, "rb") as f:
+            data = f.read()
+        whole = names(data)
+        total += len(whole)
+        assert gzip.decompress(data).count(b"WARC-Record-ID") == len(whole)
+        for _ in range(60):
+            # Deliberately corrupted: one byte of the archive is changed.
+            at = draw.randrange(len(data))
+            left = names(data[:at] + bytes([data[at] ^ draw.randrange(1, 256)]) + data[at + 1 :])
+            assert len(left) >= len(whole) - 1 and set(left) <= set(whole)
+    assert total == len(rows)
+
+
+def test_records_before_damage_in_the_same_member_are_kept():
+    record = lambda n: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 400\r\n\r\n%s\r\n\r\n" % (n, random.Random(n).randbytes(400))
+    packed = gzip.compress(b"".join(map(record, range(20))))
+    # Deliberately corrupted: the second half is overwritten.
+    broken = packed[: len(packed) // 2] + b"\xff" * (len(packed) // 2)
+    names = {x.headers["warc-record-id"] for x in warc.salvage(broken) if isinstance(x, warc.Record)}
+    assert {f"<{n}>" for n in range(8)} <= names
+
+
+def test_a_record_of_many_megabytes_is_a_member_that_ends_with_nul():
+    large = bytes(17 << 20)
+    assert warc.member(large)[-1] == 0 and gzip.decompress(warc.member(large)) == large
+
+
 def test_records_behind_damage_are_salvaged():
     def record(n):
         body = f"payload {n}".encode()
