@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,19 @@ LEVEL = 9
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
+def _joined(pieces: list[str], size: int) -> bytes:
+    """The pieces in the order of their hashes, each cut to its share of ``size`` bytes."""
+    share = max(1, size // max(1, len(pieces)) - 1)
+    raw = sorted((p.encode() for p in pieces), key=lambda p: (xxhash.xxh3_64_intdigest(p), p))
+    return b"\n".join(p[:share] for p in raw)[:size]
+
+
 def dictionaries(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A zstandard raw-content dictionary per language, from ``docs`` (doc_id, text, lang).
 
-    At most ``sample_texts`` texts of a language are read.  Each gives its evenly
-    spaced share of the dictionary, so long texts do not fill it alone.  The result
-    has ``size`` bytes for each language, a number that does not grow with the rows.
+    At most ``sample_texts`` texts of a language are read.  Each gives an equal share of
+    the dictionary, so neither long texts nor copies fill it alone.  The result has at
+    most ``size`` bytes for each language, a number that does not grow with the rows.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     share = F.lit(size // 50)
@@ -41,8 +49,8 @@ def dictionaries(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, size: int =
     # A text gives a piece from its middle; the pieces are then cut to the dictionary's size.
     piece = F.substring(whole, F.greatest(F.lit(1), F.floor((F.length(whole) - share) / 2)).cast("int"), share.cast("int"))
     texts = labelled_sample(labels, docs, sample_texts).select("label", piece.alias("piece"))
-    merged = texts.groupBy("label").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).collect()
-    return {row.label: "\n".join(row.pieces).encode()[:size] for row in sorted(merged, key=lambda r: r.label)}
+    merged = texts.groupBy("label").agg(F.collect_set("piece").alias("pieces")).collect()
+    return {row.label: _joined(row.pieces, size) for row in sorted(merged, key=lambda r: r.label)}
 
 
 class Classifier:

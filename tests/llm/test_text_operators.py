@@ -86,6 +86,15 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     assert language.identified(docs_of(spark, [None, text("de")]), known).columns == train.columns
 
 
+def test_every_sampled_text_has_its_share_of_the_dictionary(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in f"{i:03}")
+    texts = [f"{name(i)} " * 900 for i in range(200)] + ["aaaa copy " * 300] * 100
+    known = language.dictionaries(docs_of(spark, texts))["en"]
+    assert len(known) <= language.DICTIONARY_BYTES
+    counts = Counter(known.decode().split())
+    assert all(counts[name(i)] > 100 for i in range(200)) and 0 < counts["copy"] < 100
+
+
 def test_toxic_and_poor_texts_are_found_on_texts_not_learned_from(spark):
     draw = random.Random(9)
     plain = lambda n: " ".join(draw.choices("calm river stone garden window letter music winter".split(), k=n))
