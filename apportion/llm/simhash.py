@@ -77,20 +77,20 @@ def covering_masks(max_bits: int) -> list[int]:
 
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links a, b between nodes (fingerprint, node) that connect all within ``max_bits`` of each other."""
+    """Links a, b between fingerprints that connect all within ``max_bits`` of each other."""
     tables = F.array(
         *(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(max_bits)))
     )
-    entries = prints.select("fingerprint", "node", F.inline(tables))
+    entries = prints.select("fingerprint", F.inline(tables))
     shared = entries.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1").select("mask", "key")
-    candidates = entries.join(shared, ["mask", "key"], "left_semi").select("fingerprint", "node").distinct()
+    candidates = entries.join(shared, ["mask", "key"], "left_semi").select("fingerprint").distinct()
     flips = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS)]
     if max_bits == 1:
         # Equal once a bit is cleared: the pair differs in that bit alone.
         near = F.array(*(F.struct(F.lit(i).alias("bit"), F.col("fingerprint").bitwiseAND(F.lit(~f)).alias("value")) for i, f in enumerate(flips)))
     else:
         near = F.array(*(F.struct(F.lit(0).alias("bit"), F.col("fingerprint").bitwiseXOR(F.lit(f)).alias("value")) for f in (0, *flips)))
-    meeting = candidates.select("node", F.inline(near)).groupBy("bit", "value").agg(F.collect_set("node").alias("nodes"))
+    meeting = candidates.select("fingerprint", F.inline(near)).groupBy("bit", "value").agg(F.collect_set("fingerprint").alias("nodes"))
     return meeting.where(F.size("nodes") > 1).select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b"))
 
 
@@ -106,13 +106,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
         raise ValueError("max_bits must be 0, 1 or 2")
     ensure_checkpointing(docs.sparkSession)
     rows = fingerprints(docs, words_per_shingle).checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
     if max_bits:
-        found = components(_links(prints.where("node IS NOT NULL"), max_bits))
-        prints = prints.join(found, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    return rows.join(prints.select("fingerprint", F.col("node").alias("component_id")), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+        found = components(_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+        # A group is named by its smallest doc_id, whichever fingerprint holds it.
+        linked = prints.join(found, "fingerprint")
+        names = linked.groupBy("component").agg(F.min("component_id").alias("name"))
+        named = found.join(names, "component").select("fingerprint", "name")
+        prints = prints.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("name", "component_id").alias("component_id"))
+    return rows.join(prints, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def representatives(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:

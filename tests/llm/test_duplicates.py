@@ -75,6 +75,15 @@ def test_near_duplicates_equal_all_pairs_compared(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(found.values())
 
 
+def test_rows_without_an_id_link_their_neighbours(spark, monkeypatch):
+    # The texts are their own fingerprints here: 0 and 15 are linked only through 3, which has no id.
+    own = lambda docs, words: docs.selectExpr("doc_id", "bigint(text) AS fingerprint")
+    monkeypatch.setattr(simhash, "fingerprints", own)
+    docs = spark.createDataFrame([(8, "0", "k", 1), (None, "3", "k", 1), (5, "15", "k", 1), (None, "4080", "k", 1)], DOCS)
+    found = {r.fingerprint: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert found == {0: 5, 3: 5, 15: 5, 4080: None}
+
+
 def test_repeated_paragraphs_equal_all_pairs_compared(spark):
     draw = random.Random(4)
     line = lambda: " ".join(f"w{draw.randrange(500)}" for _ in range(60))
