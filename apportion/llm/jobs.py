@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm import bpe, exact_dedup, language, mixing, paragraph_dedup, passage_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
+from apportion.llm import bpe, exact_dedup, fill_in_middle, language, mixing, paragraph_dedup, passage_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
 from apportion.llm.sampling import fold
 from apportion.sources.tables import read_table
 from apportion.sources.workspace import shared_dir
@@ -112,3 +112,15 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of equal texts and which of them stays."""
     return exact_dedup.duplicate_groups(_documents(spark, source_dir))
+
+
+def middle_filling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that.
+
+    Returns doc_id, n (lines), form, prefix_chars, middle_chars, output_sha256 and restored_sha256.
+    """
+    rows = fill_in_middle.rearranged(_documents(spark, source_dir))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
+    )
