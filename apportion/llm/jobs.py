@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm import bpe, exact_dedup, fill_in_middle, language, mixing, paragraph_dedup, passage_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
+from apportion.llm import bpe, exact_dedup, fill_in_middle, hidden_markov, language, mixing, paragraph_dedup, passage_dedup, quality_ranking, quality_rules, simhash, toxicity, warc
 from apportion.llm.sampling import fold
 from apportion.sources.tables import read_table
 from apportion.sources.workspace import shared_dir
@@ -124,3 +124,10 @@ def middle_filling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256")
     )
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document's text is: doc_id, held_out, word counts, base_score, score (both log10)."""
+    held_out = fold("doc_id", 7) == 2
+    scores = hidden_markov.scored(_documents(spark, source_dir), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
