@@ -73,7 +73,7 @@ class Block:
                 "doc_ids": pa.array([self.doc_ids], pa.list_(kind)),
                 "learned": pa.array([self.learned], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "tokens": pa.array([tokens], pa.list_(pa.int32())),
+                "tokens": pa.array([tokens.tobytes()], pa.binary()),
                 "words": pa.array([list(self.numbers)], pa.list_(pa.binary())),
                 "counts": pa.array([counts], pa.list_(pa.int64())),
             }
@@ -81,7 +81,7 @@ class Block:
 
 
 def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Documents in blocks of about BLOCK_WORDS words, one row each."""
+    """Documents in blocks of about BLOCK_WORDS words, one row each; ``tokens`` holds 32-bit word numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, block = TaskContext.get().partitionId() << 32, Block()
@@ -96,7 +96,7 @@ def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
             yield block.row(name, kind)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block bigint, doc_ids array<{kind}>, learned array<boolean>, lengths array<int>, tokens array<int>, words array<binary>, counts array<bigint>"
+    schema = f"block bigint, doc_ids array<{kind}>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, counts array<bigint>"
     return docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), F.col("text").cast("binary").alias("text")).mapInArrow(cut, schema)
 
 
@@ -169,9 +169,12 @@ def _sequences(blocks: DataFrame, info: DataFrame, vocabulary: Vocabulary) -> Da
                 count, group = _flat(batch, "count", row), _flat(batch, "group", row)
                 within = np.where(count > 0, np.log10((count + 1) / vocabulary.totals[group]), 0.0)
                 base = np.log10((count + 1) / vocabulary.size)
-                tokens, lengths = _flat(batch, "tokens", row), _flat(batch, "lengths", row)
+                tokens = np.frombuffer(batch.column("tokens")[row].as_buffer(), np.int32)
+                lengths = _flat(batch, "lengths", row)
                 starts = np.cumsum(lengths) - lengths
-                offsets = pa.array(np.append(starts, len(tokens)), pa.int32())
+                # The groups as 32-bit numbers, four bytes each.
+                places = pa.py_buffer(np.append(starts, len(tokens)).astype(np.int32) * np.int32(4))
+                groups = pa.py_buffer(group[tokens].astype(np.int32))
                 columns = {
                     "doc_id": batch.column("doc_ids")[row].values,
                     "learned": batch.column("learned")[row].values,
@@ -179,11 +182,11 @@ def _sequences(blocks: DataFrame, info: DataFrame, vocabulary: Vocabulary) -> Da
                     "n_known": pa.array(np.add.reduceat((count > 0)[tokens].astype(np.int64), starts)),
                     "base_score": pa.array(np.add.reduceat(base[tokens], starts)),
                     "within": pa.array(np.add.reduceat(within[tokens], starts)),
-                    "groups": pa.ListArray.from_arrays(offsets, pa.array(group[tokens], pa.int32())),
+                    "groups": pa.Array.from_buffers(pa.binary(), len(lengths), [None, places, groups]),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = f"doc_id {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, within double, groups array<int>"
+    schema = f"doc_id {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, within double, groups binary"
     return blocks.drop("words", "counts").join(info, "block").mapInArrow(describe, schema)
 
 
@@ -263,10 +266,12 @@ class Expected:
             self.sums[2][:, state] += np.bincount(seen, shares[:, state], len(self.emit))
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column, and where each list begins and ends."""
-    offsets = column.offsets.to_numpy()
-    return column.values.to_numpy(), offsets
+def _groups(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of all texts of a batch, and where each text begins and ends."""
+    texts = batch.column("groups")
+    _, places, values = texts.buffers()
+    places = np.frombuffer(places, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(values, np.int32, places[-1] // 4), places.astype(np.int64) // 4
 
 
 def _round(sequences: DataFrame, model: Model) -> tuple[np.ndarray, ...]:
@@ -278,7 +283,7 @@ def _round(sequences: DataFrame, model: Model) -> tuple[np.ndarray, ...]:
         expected, any_text = Expected(model), False
         for batch in batches:
             if batch.num_rows:
-                expected.add(*_lists(batch.column("groups")))
+                expected.add(*_groups(batch))
                 any_text = True
         if any_text:
             rows = np.concatenate(expected.sums)
@@ -337,7 +342,7 @@ def scored(docs: DataFrame, learn: Column, states: int = STATES, rounds: int = R
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = log_likelihoods(*_lists(batch.column("groups")), model) + batch.column("within").to_numpy()
+                found = log_likelihoods(*_groups(batch), model) + batch.column("within").to_numpy()
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found)], names=[*kept, "score"])
 
     kind = sequences.schema["doc_id"].dataType.simpleString()
