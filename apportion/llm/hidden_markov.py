@@ -35,6 +35,7 @@ ENDINGS = 4096
 END = b""
 BASE_SHARE = 0.01
 BLOCK_WORDS = 4_000_000
+ROWS_AT_ONCE = 500
 STRETCH = 256
 STRETCHES = 2048
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -85,13 +86,15 @@ def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, block = TaskContext.get().partitionId() << 32, Block()
-        for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learned", "text"))):
-                block.add(*row)
-                if block.size >= BLOCK_WORDS:
-                    yield block.row(name, kind)
-                    name, block = name + 1, Block()
+        for whole in batches:
+            kind = whole.schema.field("doc_id").type
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learned", "text"))):
+                    block.add(*row)
+                    if block.size >= BLOCK_WORDS:
+                        yield block.row(name, kind)
+                        name, block = name + 1, Block()
         if block.size:
             yield block.row(name, kind)
 
