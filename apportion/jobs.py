@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion import config as C
-from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports
+from apportion.operators import audit, checks, cleaning, controls, history, metrics, per_version, ranking, repairs, reports
 from apportion.operators.allocation import Allocation
 from apportion.operators.allocation import project_category_emissions as per_category
-from apportion.sources.workbooks import BILL_SHEET, USAGE_SHEET, workbook_rows
+from apportion.operators.allocation import project_lever_savings as per_lever
+from apportion.sources.workbooks import BILL_SHEET, USAGE_SHEET, workbook_rows, workbook_table
 from apportion.sources.tables import (
     BILL_EXPORT_TABLE,
     BILL_TABLE,
@@ -40,10 +41,7 @@ def allocation_of(spark: SparkSession, source_dir: str, settings: C.Settings | N
 
 def scan_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both sheets of every file in the ``workbooks`` table as one table, with the sheet's name."""
-    files = read_table(spark, source_dir, "workbooks").select(
-        F.col("source_file").alias("path"), F.col("file_modified").alias("modificationTime"), "content"
-    )
-    bill, usage = workbook_rows(files)
+    bill, usage = workbook_rows(workbook_table(spark, source_dir))
     return bill.select(F.lit(BILL_SHEET).alias("sheet"), "*").unionByName(
         usage.select(F.lit(USAGE_SHEET).alias("sheet"), "*"), allowMissingColumns=True
     )
@@ -122,9 +120,44 @@ def project_category_emissions(spark: SparkSession, source_dir: str) -> DataFram
     return per_category(allocation_of(spark, source_dir))
 
 
+def project_lever_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reduction levers that apply to each project, and what each could save."""
+    return per_lever(allocation_of(spark, source_dir))
+
+
+# --- workbook versions ----------------------------------------------------------------
+
+
+def portfolio_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, allocated and overhead kg as they were known at each month's end."""
+    a = allocation_of(spark, source_dir)
+    return history.portfolio_history(a.bill, a.usage)
+
+
+def allocation_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each workbook version allocated on its own, beside its file's first version."""
+    a = allocation_of(spark, source_dir)
+    return per_version.allocation_by_version(a.bill, a.usage)
+
+
+def restated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that a later export of a workbook added, removed or changed."""
+    a = allocation_of(spark, source_dir)
+    bill = per_version.restated_lines(a.bill, C.BILL_TEXT, C.AMOUNT).withColumn("sheet", F.lit(BILL_SHEET))
+    usage = per_version.restated_lines(a.usage, C.USAGE_TEXT, C.SHARE).withColumn("sheet", F.lit(USAGE_SHEET))
+    columns = ("sheet", *C.LINEAGE[:2], *C.BILL_TEXT, "project_id", "region", "change", "lines_before", "lines_after", "value_before", "value_after")
+    return bill.unionByName(usage, allowMissingColumns=True).select(*columns)
+
+
 # --- audits ---------------------------------------------------------------------------
 
 
+def key_repair_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched bill keys that differ from a used key only in case or white space."""
+    a = allocation_of(spark, source_dir)
+    return repairs.key_repair_candidates(a.bill, a.weights)
+
+
 def audit_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.audit_grain(allocation_of(spark, source_dir).bill)
 

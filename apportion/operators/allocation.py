@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion import config as C
-from apportion.functions import positive, sum0
+from apportion.functions import positive, search, sum0
 from apportion.operators.cleaning import clean_both
 from apportion.operators.skew import hot_keys, salted_join
 
@@ -149,10 +149,8 @@ def bill_per_key(bill: DataFrame) -> DataFrame:
     )
 
 
-def project_emissions(
-    bill: DataFrame, usage: DataFrame, stats: DataFrame, hot: DataFrame | None = None
-) -> DataFrame:
-    """Allocated kg and matched input share per (project_id, region).
+def key_emissions(bill: DataFrame, usage: DataFrame, stats: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """What every positive-share usage row of a matched key receives, and its matched input share.
 
     Equal to summing the ledger's matched pairs, without building it: the bill is
     reduced to (summed amount, line count) per key, joined many-to-one to the
@@ -163,10 +161,21 @@ def project_emissions(
         stats.where(positive(C.WEIGHT)).select(*C.KEY, C.WEIGHT), list(C.KEY), "inner"
     )
     usage_side = _usage_side(usage.where(positive(C.SHARE)))
-    pairs = salted_join(usage_side, keys, C.KEY, hot, [ROW_HASH])
-    return pairs.groupBy("project_id", "region").agg(
-        sum0(F.col("_key_amount") * F.col(C.SHARE) / F.col(C.WEIGHT)).alias(KG),
-        sum0(F.col(C.SHARE) * F.col("_bill_lines")).alias(MATCHED_SHARE),
+    return salted_join(usage_side, keys, C.KEY, hot, [ROW_HASH]).select(
+        *C.KEY,
+        "project_id",
+        "region",
+        (F.col("_key_amount") * F.col(C.SHARE) / F.col(C.WEIGHT)).alias(KG),
+        (F.col(C.SHARE) * F.col("_bill_lines")).alias(MATCHED_SHARE),
+    )
+
+
+def project_emissions(
+    bill: DataFrame, usage: DataFrame, stats: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Allocated kg and matched input share per (project_id, region)."""
+    return key_emissions(bill, usage, stats, hot).groupBy("project_id", "region").agg(
+        sum0(KG).alias(KG), sum0(MATCHED_SHARE).alias(MATCHED_SHARE)
     )
 
 
@@ -334,3 +343,29 @@ def project_category_emissions(a: Allocation) -> DataFrame:
         sum0(F.col("_key_amount") * F.col(C.SHARE) / F.col(C.WEIGHT)).alias(KG),
         F.sum("_bill_lines").cast("long").alias("fact_rows"),
     )
+
+
+def project_lever_savings(a: Allocation) -> DataFrame:
+    """Per reduction lever and (project_id, region): the allocated kg it applies to, and what it could save.
+
+    A lever applies to SKUs by their text, so the bill is reduced per key and each key
+    gets a row for every lever that selects it.  Levers may overlap.
+    """
+    levers = F.array_compact(
+        F.array(
+            *[
+                F.when(search("sku_description", lv.pattern, regex=lv.regex), F.struct(F.lit(lv.name).alias("lever"), F.lit(lv.rate).alias("rate")))
+                for lv in a.settings.levers
+            ]
+        )
+    )
+    keys = bill_per_key(a.bill).join(a.stats.where(positive(C.WEIGHT)).select(*C.KEY, C.WEIGHT), list(C.KEY))
+    selected = keys.select(*C.KEY, "_key_amount", C.WEIGHT, F.inline(levers))
+    pairs = salted_join(_usage_side(a.usage.where(positive(C.SHARE))), selected, C.KEY, a.hot, [ROW_HASH])
+    baseline = F.col("_key_amount") * F.col(C.SHARE) / F.col(C.WEIGHT)
+    return (
+        pairs.groupBy("lever", "project_id", "region", "rate")
+        .agg(sum0(baseline).alias("baseline_emissions_kgco2"))
+        .withColumn("illustrative_saving_kgco2", F.col("baseline_emissions_kgco2") * F.col("rate"))
+        .drop("rate")
+    )

@@ -10,6 +10,7 @@ The ``*_job`` functions take (spark, source_dir) and keep their files under
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -28,7 +29,7 @@ from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports, versions
 from apportion.operators.allocation import Allocation
 from apportion.sources import sinks
-from apportion.sources.buckets import BUCKET, BucketTable, bucket_of, touched_buckets
+from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import (
     BILL_EXPORT_TABLE,
     BILL_TABLE,
@@ -336,40 +337,49 @@ def stack_reports(tables: dict[str, DataFrame]) -> DataFrame:
 # --- curated latest-version tables --------------------------------------------------------
 
 
-CURATED_BUCKETS = 64
+def curated(spark: SparkSession, path: str, schema: StructType, without: str | None = None) -> DataFrame:
+    """The rows of each file's latest version over all loads under ``path``, or all but one of them."""
+    rows = read_batches(spark, path, schema)
+    if without is not None:
+        rows = rows.where(F.col(BATCH) != without)
+    return versions.latest_rows(rows.drop(BATCH))
 
 
-def merge_into_curated(spark: SparkSession, incoming: DataFrame, curated_path: str) -> DataFrame:
-    """Upsert cleaned sheet rows into a curated table, where each file's latest version wins.
+def merge_into_curated(spark: SparkSession, incoming: DataFrame, path: str, load: str | None = None) -> DataFrame:
+    """Add cleaned sheet rows to a curated table, where each file's latest version wins.
 
-    Files are hashed into buckets, and only the buckets of files in ``incoming`` are read
-    and rewritten.  A merge that stops half-way leaves the table as it was.  Returns the
-    curated table.
+    Only the incoming rows are written, as a partition named ``load``; a repeat under the
+    same name replaces it, and a load without a name gets a new one.  A merge that stops
+    half-way leaves the table as it was.  Returns the curated table.
     """
-    file, version, sheet_row = C.LINEAGE
-    table = BucketTable(spark, curated_path)
-    rows = incoming.dropna(subset=[file, version]).withColumn(BUCKET, bucket_of([file], CURATED_BUCKETS))
-    if touched := touched_buckets(rows):
-        merged = table.read(rows.schema, touched).unionByName(rows)
-        table.replace(versions.latest_rows(merged), touched, [sheet_row])
-    return table.read(incoming.schema)
+    rows = versions.latest_rows(incoming.dropna(subset=list(C.LINEAGE[:2])))
+    write_batch(rows, path, load or uuid.uuid4().hex)
+    return curated(spark, path, incoming.schema)
 
 
-def curated_bill(spark: SparkSession, bill: DataFrame, curated_path: str) -> DataFrame:
-    rows = cleaning.select_columns(cleaning.clean_bill(bill), cleaning.BILL_SHEET_COLUMNS)
-    return merge_into_curated(spark, rows, curated_path)
+def bill_sheet(bill: DataFrame) -> DataFrame:
+    """Cleaned bill rows with the columns of the curated table."""
+    return cleaning.select_columns(cleaning.clean_bill(bill), cleaning.BILL_SHEET_COLUMNS)
 
 
-def curated_usage(spark: SparkSession, usage: DataFrame, curated_path: str) -> DataFrame:
-    rows = cleaning.select_columns(cleaning.clean_project(usage), cleaning.USAGE_SHEET_COLUMNS)
-    return merge_into_curated(spark, rows, curated_path)
+def usage_sheet(usage: DataFrame) -> DataFrame:
+    """Cleaned usage rows with the columns of the curated table."""
+    return cleaning.select_columns(cleaning.clean_project(usage), cleaning.USAGE_SHEET_COLUMNS)
+
+
+def curated_bill(spark: SparkSession, bill: DataFrame, path: str, load: str | None = None) -> DataFrame:
+    return merge_into_curated(spark, bill_sheet(bill), path, load)
+
+
+def curated_usage(spark: SparkSession, usage: DataFrame, path: str, load: str | None = None) -> DataFrame:
+    return merge_into_curated(spark, usage_sheet(usage), path, load)
 
 
 def project_emissions_latest(
-    spark: SparkSession, bill: DataFrame, usage: DataFrame, bill_path: str, usage_path: str, out_path: str
+    spark: SparkSession, bill: DataFrame, usage: DataFrame, bill_path: str, usage_path: str, out_path: str, load: str | None = None
 ) -> DataFrame:
     """Project emissions over each workbook's latest export only, reconciled, then written."""
-    a = Allocation.of(curated_bill(spark, bill, bill_path), curated_usage(spark, usage, usage_path))
+    a = Allocation.of(curated_bill(spark, bill, bill_path, load), curated_usage(spark, usage, usage_path, load))
     a = materialize(a)
     try:
         a.check_reconciled()
@@ -382,6 +392,9 @@ def project_emissions_latest(
 # --- jobs over a folder of source tables --------------------------------------------------
 
 
+SHEETS = "sheets"  # the load that holds the source tables
+
+
 def _sheets(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source_dir, BILL_TABLE), read_table(spark, source_dir, USAGE_TABLE)
 
@@ -421,12 +434,12 @@ def load_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_latest_bill_job(spark: SparkSession, source_dir: str) -> DataFrame:
     bill = read_table(spark, source_dir, BILL_TABLE)
-    return curated_bill(spark, bill, job_dir(spark, "curated_bill_rows", source_dir))
+    return curated_bill(spark, bill, job_dir(spark, "curated_bill_loads", source_dir), SHEETS)
 
 
 def merge_latest_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     usage = read_table(spark, source_dir, USAGE_TABLE)
-    return curated_usage(spark, usage, job_dir(spark, "curated_usage_rows", source_dir))
+    return curated_usage(spark, usage, job_dir(spark, "curated_usage_loads", source_dir), SHEETS)
 
 
 def project_emissions_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -435,8 +448,9 @@ def project_emissions_latest_job(spark: SparkSession, source_dir: str) -> DataFr
         spark,
         bill,
         usage,
-        job_dir(spark, "curated_bill_rows", source_dir),
-        job_dir(spark, "curated_usage_rows", source_dir),
+        job_dir(spark, "curated_bill_loads", source_dir),
+        job_dir(spark, "curated_usage_loads", source_dir),
         job_dir(spark, "project_emissions_latest", source_dir),
+        SHEETS,
     )
 

@@ -14,31 +14,15 @@ lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apportion import config as C
 from apportion.operators import cleaning
+from apportion.sources.batches import read_batches, write_batch
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE, require_columns
 from apportion.sources.workspace import job_dir
 from apportion.streaming.sources import table_stream
 
-BATCH = "_batch"
-
-
-def _write_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(target)
-        )
-
-    return write
-
 
 def ingest_sheet_rows(
     rows: DataFrame, kind: str, target: str, checkpoint: str, *, available_now: bool = True
@@ -55,29 +39,16 @@ def ingest_sheet_rows(
         require_columns(rows, C.USAGE_REQUIRED, "usage stream")
         cleaned = cleaning.select_columns(cleaning.clean_project(rows), cleaning.USAGE_SHEET_COLUMNS)
     unique = cleaned.dropDuplicates(list(C.LINEAGE))
-    writer = unique.writeStream.foreachBatch(_write_batch(target)).option("checkpointLocation", checkpoint)
+    writer = unique.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, target, batch_id)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, target: str, columns: tuple[str, ...]) -> DataFrame:
     """The cleaned table maintained by an ingestion stream (empty if nothing arrived yet)."""
-    try:
-        return spark.read.parquet(target).select(*columns)
-    except AnalysisException:
-        return _empty(spark, columns)
-
-
-def _empty(spark: SparkSession, columns: tuple[str, ...]) -> DataFrame:
-    types = {
-        "source_file": "string",
-        "file_modified": "timestamp",
-        "sheet_row": "bigint",
-        C.AMOUNT: "double",
-        C.SHARE: "double",
-    }
-    ddl = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
-    return spark.createDataFrame([], ddl)
+    types = {"file_modified": "timestamp", "sheet_row": "bigint", C.AMOUNT: "double", C.SHARE: "double"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
+    return read_batches(spark, target, schema, "bigint").select(*columns)
 
 
 def _run(spark: SparkSession, source_dir: str, table: str, kind: str, columns: tuple[str, ...]) -> DataFrame:

@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Parquet files arriving in ``folder`` (names matching ``file_glob``) as a stream.
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path``, a folder or a pattern, as a stream.
 
     The schema is taken from the files already present, so required columns can
     be checked before the first batch runs.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``{table}.parquet`` file(s) of a source folder read as a stream."""
-    return file_stream(spark, source_dir, f"{table}*.parquet", max_files_per_trigger)
+    """A table of a source folder read as a stream, whether it is one file or a folder of part files."""
+    return file_stream(spark, f"{source_dir.rstrip('/')}/{table}*.parquet", max_files_per_trigger)

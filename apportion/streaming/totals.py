@@ -12,110 +12,80 @@ allocation only depends on a few sums per key:
 
 Those sums are Structured Streaming aggregation state (restored from the
 checkpoint after a stop, so nothing is lost or counted twice).  In update output
-mode each micro-batch hands ``foreachBatch`` only the groups whose sums changed.
-Keys are hashed into a fixed number of buckets; the job keeps a mirror of the
-sums, each bucket's contribution to the project totals and each bucket's bill
-totals as bucketed tables (:mod:`apportion.sources.buckets`), and rewrites only the
-buckets a batch touched.  The published project totals are the sum of the bucket
-contributions, so a batch costs the touched buckets plus the size of the output,
-not the whole key state.  The changed sums are absolute values and a bucket's earlier
-contents stay in use until the new ones are complete, so a batch that is replayed after a
-stop at any point gives the same tables.  Nothing is dropped for lateness.
+mode each micro-batch hands ``foreachBatch`` only the groups whose sums changed, as
+absolute values.  They are written as one Parquet partition per micro-batch
+(:mod:`apportion.sources.batches`), which a replayed batch overwrites.  Readers take each
+group's newest sums and derive weights, project emissions and totals from them, so a
+batch costs what it changed, not the whole state.  Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion import config as C
 from apportion.functions import positive, safe_ratio, sum0
 from apportion.operators import cleaning
 from apportion.operators.allocation import KG, MATCHED_SHARE
-from apportion.sources.buckets import BUCKET, BucketTable, bucket_of, touched_buckets
+from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE
 from apportion.sources.workspace import job_dir
 from apportion.streaming.sources import table_stream
 
 WEIGHTS_SCHEMA = "provider string, sku_description string, total_project_share_for_sku double"
-EMISSIONS_SCHEMA = (
-    "project_id string, region string, exact_allocated_emissions_kgco2 double, matched_input_share double"
-)
-TOTALS_SCHEMA = (
-    "total_billed_emissions_kgco2 double, exact_allocated_emissions_kgco2 double, "
-    "shared_overhead_emissions_kgco2 double, exact_allocation_share double, shared_overhead_share double"
-)
 
 
 class StreamReconciliationError(RuntimeError):
     """A micro-batch's allocated plus overhead did not add back to the billed total."""
 
 
-STATE_BUCKETS = 64
-_MARKER = "_marker"
-
-
-def key_bucket(buckets: int) -> Column:
-    """The state bucket of a row's key."""
-    return bucket_of(C.KEY, buckets)
 
-
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _start(rows: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+def _newest(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the newest batch that has one."""
+    values = [c for c in batches.columns if c not in (*key, BATCH)]
+    newest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
+    return newest.select(*key, "newest.*")
 
 
 # --- key weights ---------------------------------------------------------------------------
 
 
-def streaming_weights(
-    usage_rows: DataFrame, target: str, checkpoint: str, *, buckets: int = STATE_BUCKETS, available_now: bool = True
-):
+def streaming_weights(usage_rows: DataFrame, target: str, checkpoint: str, *, available_now: bool = True):
     """Maintain the per-key usage weights of a usage stream in ``target``; returns the query.
 
-    Each batch rewrites the buckets of the keys whose weight changed.  Read the weights
-    with :func:`current_weights`.
+    Each batch writes the keys whose weight changed.  Read the weights with
+    :func:`current_weights`.
     """
-    usage = cleaning.clean_project(usage_rows)
-    weights = usage.groupBy(key_bucket(buckets).alias(BUCKET), *C.KEY).agg(sum0(C.SHARE).alias(C.WEIGHT))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if touched := touched_buckets(changed):
-                BucketTable(batch.sparkSession, target).upsert(changed, touched, C.KEY)
-        finally:
-            changed.unpersist()
-
-    writer = (
-        weights.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    weights = cleaning.clean_project(usage_rows).groupBy(*C.KEY).agg(sum0(C.SHARE).alias(C.WEIGHT))
+    return _start(weights, lambda batch, batch_id: write_batch(batch, target, batch_id), checkpoint, available_now)
 
 
 def current_weights(spark: SparkSession, target: str) -> DataFrame:
     """The key weights that a stream maintains in ``target``; no rows if nothing arrived yet."""
-    return BucketTable(spark, target).read(WEIGHTS_SCHEMA)
+    return _newest(read_batches(spark, target, WEIGHTS_SCHEMA, "bigint"), C.KEY)
 
 
 # --- allocation ---------------------------------------------------------------------------
 
 
 GROUP = (*C.KEY, "kind", "project_id", "region")
+SUMS_SCHEMA = (
+    "provider string, sku_description string, kind string, project_id string, region string, amount double, "
+    "abs_amount double, rows bigint, share double, positive_share double, positive_rows bigint"
+)
 
 
-def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame, buckets: int) -> DataFrame:
-    """One stream of per-(key, kind, project, region) sums over both sources, with the key's bucket."""
+def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
+    """One stream of per-(key, kind, project, region) sums over both sources."""
     bill = cleaning.clean_bill(bill_rows).select(
         *C.KEY,
         F.lit("bill").alias("kind"),
@@ -132,7 +102,7 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame, buckets: int) -> Data
         F.lit(None).cast("double").alias("amount"),
         F.col(C.SHARE).alias("share"),
     )
-    return bill.unionByName(usage).groupBy(key_bucket(buckets).alias(BUCKET), *GROUP).agg(
+    return bill.unionByName(usage).groupBy(*GROUP).agg(
         sum0("amount").alias("amount"),
         sum0(F.abs("amount")).alias("abs_amount"),
         F.count(F.lit(1)).alias("rows"),
@@ -142,53 +112,35 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame, buckets: int) -> Data
     )
 
 
-def emissions_from_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Project emissions from the per-key sums (a batch computation over aggregate state).
-
-    ``by`` adds grouping columns that are functions of the key (such as its bucket),
-    giving each group's contribution to the totals.
-    """
-    key = [*by, *C.KEY]
-    bill = sums.where(F.col("kind") == "bill").select(*key, "amount", F.col("rows").alias("lines"))
-    weights = sums.where(F.col("kind") == "usage").groupBy(*key).agg(F.sum("share").alias("w"))
-    keys = bill.join(weights.where(F.col("w") > 0), key)
+def emissions_from_sums(sums: DataFrame) -> DataFrame:
+    """Project emissions from the per-key sums (a batch computation over aggregate state)."""
+    bill = sums.where(F.col("kind") == "bill").select(*C.KEY, "amount", F.col("rows").alias("lines"))
+    weights = sums.where(F.col("kind") == "usage").groupBy(*C.KEY).agg(F.sum("share").alias("w"))
+    keys = bill.join(weights.where(F.col("w") > 0), list(C.KEY))
     usage = sums.where((F.col("kind") == "usage") & (F.col("positive_rows") > 0)).select(
-        *key, "project_id", "region", "positive_share"
+        *C.KEY, "project_id", "region", "positive_share"
     )
-    return usage.join(keys, key).groupBy(*by, "project_id", "region").agg(
+    return usage.join(keys, list(C.KEY)).groupBy("project_id", "region").agg(
         sum0(F.col("amount") * F.col("positive_share") / F.col("w")).alias(KG),
         sum0(F.col("positive_share") * F.col("lines")).alias(MATCHED_SHARE),
     )
 
 
-def bill_totals_from_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Billed kg, overhead kg (keys without positive weight) and the absolute billed total.
-
-    Grouped by ``by``; every group present in ``sums`` gets a row, with zeros if it
-    holds no bill lines.
-    """
-    key = [*by, *C.KEY]
-    weights = sums.where(F.col("kind") == "usage").groupBy(*key).agg(F.sum("share").alias("w"))
-    bill = sums.where(F.col("kind") == "bill").join(weights, key, "left")
-    groups = sums.select(*by).distinct()
-    totals = bill.groupBy(*by).agg(
+def bill_totals_from_sums(sums: DataFrame) -> DataFrame:
+    """Billed kg, overhead kg (keys without positive weight) and the absolute billed total."""
+    weights = sums.where(F.col("kind") == "usage").groupBy(*C.KEY).agg(F.sum("share").alias("w"))
+    return sums.where(F.col("kind") == "bill").join(weights, list(C.KEY), "left").agg(
         sum0("amount").alias("billed"),
         sum0(F.when(~positive("w"), F.col("amount"))).alias("overhead"),
         sum0("abs_amount").alias("abs_total"),
     )
-    if not by:
-        return totals
-    return groups.join(totals, list(by), "left").na.fill(0.0, ["billed", "overhead", "abs_total"])
 
 
 def reconciled_totals(bill_totals: DataFrame, emissions: DataFrame, tolerance: float) -> DataFrame:
     """Billed, allocated and overhead totals, with the reconciliation residual check."""
     allocated = emissions.agg(sum0(KG)).scalar()
-    t = bill_totals.agg(
-        sum0("billed").alias("billed"), sum0("overhead").alias("overhead"), sum0("abs_total").alias("abs_total")
-    )
     billed = F.col("billed")
-    return t.select(
+    return bill_totals.select(
         billed.alias("total_billed_emissions_kgco2"),
         allocated.alias("exact_allocated_emissions_kgco2"),
         F.col("overhead").alias("shared_overhead_emissions_kgco2"),
@@ -200,36 +152,6 @@ def reconciled_totals(bill_totals: DataFrame, emissions: DataFrame, tolerance: f
     )
 
 
-def bucket_contributions(state: DataFrame) -> DataFrame:
-    """Each bucket's contribution to the project totals, plus one marker row per bucket.
-
-    The marker row carries the bucket's bill totals.  It also makes every bucket
-    of ``state`` appear in the output, so a bucket whose keys no longer allocate
-    anything still replaces its earlier rows.
-    """
-    rows = emissions_from_sums(state, (BUCKET,)).select(
-        BUCKET,
-        "project_id",
-        "region",
-        KG,
-        MATCHED_SHARE,
-        *[F.lit(None).cast("double").alias(c) for c in ("billed", "overhead", "abs_total")],
-        F.lit(False).alias(_MARKER),
-    )
-    markers = bill_totals_from_sums(state, (BUCKET,)).select(
-        BUCKET,
-        F.lit(None).cast("string").alias("project_id"),
-        F.lit(None).cast("string").alias("region"),
-        F.lit(None).cast("double").alias(KG),
-        F.lit(None).cast("double").alias(MATCHED_SHARE),
-        "billed",
-        "overhead",
-        "abs_total",
-        F.lit(True).alias(_MARKER),
-    )
-    return rows.unionByName(markers)
-
-
 def streaming_allocation(
     bill_rows: DataFrame,
     usage_rows: DataFrame,
@@ -237,76 +159,70 @@ def streaming_allocation(
     checkpoint: str,
     *,
     tolerance: float = C.RECONCILE_TOLERANCE,
-    buckets: int = STATE_BUCKETS,
     available_now: bool = True,
 ):
-    """Keep ``{target}/project_emissions`` and ``{target}/portfolio_totals`` current.
-
-    Per micro-batch: merge the changed sums into the touched buckets of
-    ``{target}/_state/sums``, recompute those buckets' contributions and bill
-    totals in ``{target}/_state/contributions``, then sum all buckets into the
-    published tables.  Reconciles after
-    every micro-batch and stops the query with an error if the totals do not add
-    up.  Returns the running query.
+    """Maintain the sums behind project emissions and portfolio totals in ``target``; returns the query.
+
+    Before a micro-batch is written, the keys that it changes have to reconcile; if they do
+    not, the query stops with an error and the earlier state stays.  Read the results with
+    :func:`current_emissions` and :func:`current_totals`.
     """
-    sums = _key_sums(bill_rows, usage_rows, buckets)
-    state_dir = f"{target}/_state"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums_table = BucketTable(spark, f"{state_dir}/sums")
-        parts_table = BucketTable(spark, f"{state_dir}/contributions")
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = touched_buckets(changed)
-            if not touched:
-                return
-            sums_table.upsert(changed, touched, GROUP)
+            earlier = read_batches(batch.sparkSession, target, SUMS_SCHEMA, "bigint").where(F.col(BATCH) < batch_id)
+            now = _newest(earlier.unionByName(changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), GROUP)
+            touched = now.join(changed.select(*C.KEY).distinct(), list(C.KEY), "left_semi")
+            totals = reconciled_totals(bill_totals_from_sums(touched), emissions_from_sums(touched), tolerance).first()
+            if not totals["_reconciled"]:
+                raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
+            write_batch(changed, target, batch_id)
         finally:
             changed.unpersist()
-        parts = bucket_contributions(sums_table.read(batch.schema, touched))
-        parts_table.replace(parts, touched, ("project_id", "region"))
-        contributions = parts_table.read(parts.schema)
-        emissions = contributions.where(~F.col(_MARKER)).groupBy("project_id", "region").agg(
-            F.sum(KG).alias(KG), F.sum(MATCHED_SHARE).alias(MATCHED_SHARE)
-        )
-        _replace(emissions, f"{target}/project_emissions")
-        written = spark.read.parquet(f"{target}/project_emissions")
-        totals = reconciled_totals(contributions.where(F.col(_MARKER)), written, tolerance).first()
-        if not totals["_reconciled"]:
-            raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
-        row = {k: v for k, v in totals.asDict().items() if not k.startswith("_")}
-        _replace(spark.createDataFrame([row], TOTALS_SCHEMA), f"{target}/portfolio_totals")
-
-    writer = sums.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+    return _start(_key_sums(bill_rows, usage_rows), publish, checkpoint, available_now)
+
+
+def current_sums(spark: SparkSession, target: str) -> DataFrame:
+    """The newest sums of every group that an allocation stream maintains in ``target``."""
+    return _newest(read_batches(spark, target, SUMS_SCHEMA, "bigint"), GROUP)
+
+
+def current_emissions(spark: SparkSession, target: str) -> DataFrame:
+    """Allocated kg and matched share per project and region, as of the last micro-batch."""
+    return emissions_from_sums(current_sums(spark, target))
+
+
+def current_totals(spark: SparkSession, target: str, tolerance: float = C.RECONCILE_TOLERANCE) -> DataFrame:
+    """Billed, allocated and overhead totals with their shares, as of the last micro-batch."""
+    sums = current_sums(spark, target)
+    return reconciled_totals(bill_totals_from_sums(sums), emissions_from_sums(sums), tolerance).drop("_reconciled")
 
 
 # --- jobs over a folder of source tables --------------------------------------------------
 
 
 def streaming_sku_weights_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = job_dir(spark, "streaming_weights", source_dir)
+    base = job_dir(spark, "streaming_key_weights", source_dir)
     streaming_weights(table_stream(spark, source_dir, USAGE_TABLE), f"{base}/weights", f"{base}/checkpoint").awaitTermination()
     return current_weights(spark, f"{base}/weights")
 
 
 def _allocation(spark: SparkSession, source_dir: str) -> str:
-    base = job_dir(spark, "streaming_allocation", source_dir)
+    base = job_dir(spark, "streaming_allocation_sums", source_dir)
     streaming_allocation(
         table_stream(spark, source_dir, BILL_TABLE),
         table_stream(spark, source_dir, USAGE_TABLE),
-        base,
+        f"{base}/sums",
         f"{base}/checkpoint",
     ).awaitTermination()
-    return base
+    return f"{base}/sums"
 
 
 def streaming_project_emissions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = _allocation(spark, source_dir)
-    return _read_or_empty(spark, f"{base}/project_emissions", EMISSIONS_SCHEMA)
+    return current_emissions(spark, _allocation(spark, source_dir))
 
 
 def streaming_portfolio_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = _allocation(spark, source_dir)
-    return _read_or_empty(spark, f"{base}/portfolio_totals", TOTALS_SCHEMA)
+    return current_totals(spark, _allocation(spark, source_dir))

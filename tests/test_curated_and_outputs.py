@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apportion.operators import versions
 from apportion.plans import runs
-from apportion.sources import buckets, sinks
+from apportion.sources import sinks
 from apportion.sources.tables import read_table
 from tests.conftest import data_dir, duck_for
 
@@ -49,15 +49,15 @@ def test_merge_is_order_independent_and_idempotent(spark):
     assert a.count() == len(expected)
 
 
-def test_a_merge_stopped_half_way_leaves_the_table_as_it_was(spark, monkeypatch):
+def test_a_merge_stopped_half_way_leaves_the_table_as_it_was(spark):
     bill = read_table(spark, data_dir("odd"), "bill_skus").withColumn("source_file", F.lit("0012"))
     newest = bill.agg(F.max("file_modified")).first()[0]
     older, path = bill.where(F.col("file_modified") < newest), fresh("curated-c-")
     before = sorted(map(str, runs.curated_bill(spark, older, path).collect()))
-    with monkeypatch.context() as stopped:
-        stopped.setattr(buckets.BucketTable, "_switch", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            runs.curated_bill(spark, bill, path)
+    # The write fails in one of its rows.
+    failing = bill.withColumn("provider", F.when(F.col("sheet_row") == 9, F.raise_error(F.lit("stopped"))).otherwise(F.col("provider")))
+    with pytest.raises(Exception, match="stopped"):
+        runs.curated_bill(spark, failing, path)
     assert sorted(map(str, runs.curated_bill(spark, older, path).collect())) == before
     merged = runs.curated_bill(spark, bill, path).select("source_file", "file_modified").distinct().collect()
     assert [tuple(r) for r in merged] == [("0012", newest)]

@@ -90,6 +90,11 @@ CASES = {
     "merge_latest_bill": (runs.merge_latest_bill_job, versions_sql.LATEST_BILL_SQL, {}),
     "merge_latest_usage": (runs.merge_latest_usage_job, versions_sql.LATEST_USAGE_SQL, {}),
     "project_emissions_latest": (runs.project_emissions_latest_job, versions_sql.PROJECT_EMISSIONS_LATEST_SQL, {}),
+    "portfolio_history": (jobs.portfolio_history, versions_sql.PORTFOLIO_HISTORY_SQL, {}),
+    "allocation_by_version": (jobs.allocation_by_version, versions_sql.ALLOCATION_BY_VERSION_SQL, {}),
+    "restated_lines": (jobs.restated_lines, versions_sql.RESTATED_LINES_SQL, {}),
+    "key_repair_candidates": (jobs.key_repair_candidates, versions_sql.KEY_REPAIR_CANDIDATES_SQL, {}),
+    "project_lever_savings": (jobs.project_lever_savings, versions_sql.PROJECT_LEVER_SAVINGS_SQL, {}),
     "allocation_run": (runs.allocation_run_job, metrics_sql.PORTFOLIO_SUMMARY_SQL, {}),
     "publish_marts": (runs.publish_marts_job, metrics_sql.PORTFOLIO_SUMMARY_WIDE_SQL, {}),
     "check_required_columns": (jobs.check_required_columns, controls_sql.CHECK_REQUIRED_COLUMNS_SQL, {}),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apportion.operators.allocation import Allocation
 from apportion.operators.metrics import portfolio_totals
-from apportion.sources import buckets
+from apportion.sources import batches
 from apportion.sources.tables import read_table
 from apportion.streaming import ingest, totals
 from apportion.streaming.sources import file_stream
@@ -89,11 +89,11 @@ def test_allocation_stream_matches_batch_with_usage_arriving_late(spark, folders
         land(p, f"{folders}/landing_usage")
     run()
     batch = Allocation.of(bill, usage)
-    got = as_map(spark.read.parquet(f"{target}/project_emissions"), ["project_id", "region"], "exact_allocated_emissions_kgco2")
+    got = as_map(totals.current_emissions(spark, target), ["project_id", "region"], "exact_allocated_emissions_kgco2")
     want = as_map(batch.emissions, ["project_id", "region"], "exact_allocated_emissions_kgco2")
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12) for k in want)
-    t = spark.read.parquet(f"{target}/portfolio_totals").first().asDict()
+    t = totals.current_totals(spark, target).first().asDict()
     w = portfolio_totals(batch).first().asDict()
     for k in w:
         assert t[k] == pytest.approx(w[k], rel=1e-9)
@@ -124,8 +124,7 @@ def test_ingest_rejects_missing_columns_before_first_batch(spark, folders):
 
 
 def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders):
-    # Made-up rows: two keys in different state buckets; a later negative share
-    # takes key A's weight to zero, so A's earlier allocation must disappear.
+    # Made-up rows of two keys; a later negative share takes key A's weight to zero, so A's earlier allocation must disappear.
     bill_ddl = (
         "source_file string, file_modified timestamp, sheet_row long, provider string, sku_description string, "
         "product_category string, usage_category string, total_emissions_kgco2 double"
@@ -134,11 +133,7 @@ def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders
         "source_file string, file_modified timestamp, sheet_row long, provider string, sku_description string, "
         "project string, region string, project_share_of_total double"
     )
-    keys = spark.createDataFrame([("cloud", f"sku {i}") for i in range(8)], "provider string, sku_description string")
-    by_bucket = {}
-    for r in keys.select("*", totals.key_bucket(totals.STATE_BUCKETS).alias("b")).collect():
-        by_bucket.setdefault(r["b"], r["sku_description"])
-    sku_a, sku_b = list(by_bucket.values())[:2]
+    sku_a, sku_b = "vm", "disk"
     bill = spark.createDataFrame(
         [("b.xlsx", None, 1, "cloud", sku_a, "compute", "cpu", 10.0), ("b.xlsx", None, 2, "cloud", sku_b, "storage", "disk", 5.0)],
         bill_ddl,
@@ -161,33 +156,25 @@ def test_allocation_stream_drops_a_key_whose_weight_falls_to_zero(spark, folders
     land(f"{folders}/staged_bill", f"{folders}/landing_bill")
     land(f"{folders}/staged_u1", f"{folders}/landing_usage")
     run()
-    got = as_map(spark.read.parquet(f"{target}/project_emissions"), ["project_id", "region"], "exact_allocated_emissions_kgco2")
+    got = as_map(totals.current_emissions(spark, target), ["project_id", "region"], "exact_allocated_emissions_kgco2")
     assert got == pytest.approx({("p1", "r1"): 10.0, ("p2", "r1"): 5.0})
     land(f"{folders}/staged_u2", f"{folders}/landing_usage")
     run()
-    got = as_map(spark.read.parquet(f"{target}/project_emissions"), ["project_id", "region"], "exact_allocated_emissions_kgco2")
+    got = as_map(totals.current_emissions(spark, target), ["project_id", "region"], "exact_allocated_emissions_kgco2")
     assert got == pytest.approx({("p2", "r1"): 5.0})
-    t = spark.read.parquet(f"{target}/portfolio_totals").first()
+    t = totals.current_totals(spark, target).first()
     assert t["total_billed_emissions_kgco2"] == pytest.approx(15.0)
     assert t["shared_overhead_emissions_kgco2"] == pytest.approx(10.0)
 
 
-def bucket_files(folder):
-    """The data files below each bucket's folder."""
-    return {
-        d: sorted(f for _, _, files in os.walk(os.path.join(folder, d)) for f in files if f.endswith(".parquet"))
-        for d in os.listdir(folder)
-        if d.startswith("bucket=")
-    }
-
-
-def test_a_stream_stopped_before_its_state_is_in_use_loses_nothing(spark, folders, monkeypatch):
+def test_a_stream_stopped_after_a_write_counts_nothing_twice(spark, folders, monkeypatch):
     usage = read_table(spark, data_dir("odd"), "project_sku_usage")
     for part in split_into_files(usage, f"{folders}/staged", 2):
         land(part, f"{folders}/landing_usage")
         target, ckpt = f"{folders}/weights", f"{folders}/ckpt"
         with monkeypatch.context() as stopped:
-            stopped.setattr(buckets.BucketTable, "_switch", lambda *_: 1 / 0)
+            # The batch is written, but the stream stops before it notes that.
+            stopped.setattr(totals, "write_batch", lambda *a: (batches.write_batch(*a), 1 / 0))
             with pytest.raises(StreamingQueryException):
                 totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
         totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
@@ -197,20 +184,7 @@ def test_a_stream_stopped_before_its_state_is_in_use_loses_nothing(spark, folder
     assert got == pytest.approx(want, rel=1e-9, abs=1e-15)
 
 
-def test_one_large_key_is_written_by_several_tasks(spark, folders):
-    rows = spark.range(1000).select(F.lit(3).alias("bucket"), F.lit("hot").alias("key"), F.col("id").alias("project"))
-    table = buckets.BucketTable(spark, f"{folders}/hot")
-    # As in micro-batches; adaptive execution would join partitions as small as these.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        table.upsert(rows, [3], ["key", "project"])
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert len(bucket_files(f"{folders}/hot/data")["bucket=3"]) > 1
-    assert table.read(rows.schema).distinct().count() == 1000
-
-
-def test_weights_stream_rewrites_only_the_buckets_a_batch_touches(spark, folders):
+def test_weights_stream_writes_only_the_keys_a_batch_changes(spark, folders):
     usage = read_table(spark, data_dir("odd"), "project_sku_usage")
     usage.coalesce(1).write.parquet(f"{folders}/staged_all")
     picked = usage.where(F.col("provider").isNotNull() & F.col("sku_description").isNotNull()).limit(1).collect()
@@ -219,15 +193,24 @@ def test_weights_stream_rewrites_only_the_buckets_a_batch_touches(spark, folders
     target, ckpt = f"{folders}/weights", f"{folders}/ckpt"
     land(f"{folders}/staged_all", f"{folders}/landing_usage")
     totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
-    before = bucket_files(f"{target}/data")
     land(f"{folders}/staged_one", f"{folders}/landing_usage")
     totals.streaming_weights(file_stream(spark, f"{folders}/landing_usage"), target, ckpt).awaitTermination()
-    after = bucket_files(f"{target}/data")
-    assert before.keys() == after.keys()
-    assert sum(before[b] != after[b] for b in before) == 1
+    assert spark.read.parquet(target).where("_batch = 1").count() == 1
     got = as_map(totals.current_weights(spark, target), ["provider", "sku_description"], "total_project_share_for_sku")
     both = usage.unionByName(one)
     want = as_map(Allocation.of(read_table(spark, data_dir("odd"), "bill_skus"), both).weights,
                   ["provider", "sku_description"], "total_project_share_for_sku")
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-15) for k in want)
+
+
+@pytest.mark.parametrize("job", [ingest.stream_ingest_bill_job, ingest.stream_ingest_usage_job, totals.streaming_sku_weights_job, totals.streaming_project_emissions_job, totals.streaming_portfolio_totals_job])
+def test_streams_read_tables_that_are_folders_of_part_files(spark, folders, job):
+    source_dir = data_dir("sf0.001")
+    for table in ("bill_skus", "project_sku_usage"):
+        read_table(spark, source_dir, table).repartition(3).write.parquet(f"{folders}/{table}.parquet")
+    got, want = (sorted((tuple(r) for r in job(spark, d).collect()), key=str) for d in (folders, source_dir))
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert [x if isinstance(x, float) else 0 for x in a] == pytest.approx([x if isinstance(x, float) else 0 for x in b])
+        assert [x for x in a if not isinstance(x, float)] == [x for x in b if not isinstance(x, float)]
