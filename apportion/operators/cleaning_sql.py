@@ -11,7 +11,7 @@ from apportion.functions.text import WHITESPACE_CHARS
 WS = WHITESPACE_CHARS.replace("'", "''")
 
 
-def _clean(column: str, alias: str | None = None) -> str:
+def clean_column(column: str, alias: str | None = None) -> str:
     return f"trim(coalesce(CAST({column} AS VARCHAR), ''), '{WS}') AS {alias or column}"
 
 
@@ -29,8 +29,8 @@ NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 SOURCES = f"""
 WITH bill AS (
   SELECT source_file, file_modified, sheet_row,
-         {_clean('provider')}, {_clean('sku_description')},
-         {_clean('product_category')}, {_clean('usage_category')},
+         {clean_column('provider')}, {clean_column('sku_description')},
+         {clean_column('product_category')}, {clean_column('usage_category')},
          {nan_to_null('total_emissions_kgco2')} AS total_emissions_kgco2
   FROM bill_skus),
 bill_keyed AS (
@@ -40,8 +40,8 @@ bill_keyed AS (
   FROM bill),
 usage AS (
   SELECT source_file, file_modified, sheet_row,
-         {_clean('provider')}, {_clean('sku_description')},
-         {_clean('project', 'project_id')}, {_clean('region')},
+         {clean_column('provider')}, {clean_column('sku_description')},
+         {clean_column('project', 'project_id')}, {clean_column('region')},
          {nan_to_null('project_share_of_total')} AS project_share_of_total
   FROM project_sku_usage),
 weights AS (
@@ -121,8 +121,8 @@ SELECT export_file, line_no, provider, sku_description, product_category, usage_
          || usage_category AS bill_key_full_grain
 FROM (
   SELECT export_file, line_no,
-         {_clean('provider')}, {_clean('sku_description')},
-         {_clean('product_category')}, {_clean('usage_category')},
+         {clean_column('provider')}, {clean_column('sku_description')},
+         {clean_column('product_category')}, {clean_column('usage_category')},
          CASE WHEN total_emissions_kgco2 IS NULL OR {_AMOUNT} IN ('', 'NA', 'N/A', 'nan') THEN NULL
               WHEN regexp_full_match({_AMOUNT}, {NUMBER}) THEN CAST({_AMOUNT} AS DOUBLE)
               ELSE error('not a number: ' || {_AMOUNT}) END AS total_emissions_kgco2
@@ -134,8 +134,8 @@ SELECT export_file, line_no, provider, sku_description, project_id, region,
        project_share_of_total, provider || ' || ' || sku_description AS project_key_provider_sku
 FROM (
   SELECT export_file, line_no,
-         {_clean('provider')}, {_clean('sku_description')},
-         {_clean('project', 'project_id')}, {_clean('region')},
+         {clean_column('provider')}, {clean_column('sku_description')},
+         {clean_column('project', 'project_id')}, {clean_column('region')},
          CASE WHEN regexp_full_match({_PERCENT}, {NUMBER})
               THEN CAST({_PERCENT} AS DOUBLE) / 100 END AS project_share_of_total
   FROM usage_export)

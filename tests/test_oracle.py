@@ -11,11 +11,12 @@ from apportion.operators import (
     checks_sql,
     cleaning_sql,
     controls_sql,
+    export_checks_sql,
     metrics_sql,
     reports_sql,
     versions_sql,
 )
-from apportion.plans import runs
+from apportion.plans import export_loads, runs
 from apportion.streaming import ingest, totals
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -90,6 +91,7 @@ CASES = {
     "merge_latest_bill": (runs.merge_latest_bill_job, versions_sql.LATEST_BILL_SQL, {}),
     "merge_latest_usage": (runs.merge_latest_usage_job, versions_sql.LATEST_USAGE_SQL, {}),
     "project_emissions_latest": (runs.project_emissions_latest_job, versions_sql.PROJECT_EMISSIONS_LATEST_SQL, {}),
+    "export_line_check": (export_loads.export_line_check, export_checks_sql.EXPORT_LINE_CHECK_SQL, {}),
     "portfolio_history": (jobs.portfolio_history, versions_sql.PORTFOLIO_HISTORY_SQL, {}),
     "allocation_by_version": (jobs.allocation_by_version, versions_sql.ALLOCATION_BY_VERSION_SQL, {}),
     "restated_lines": (jobs.restated_lines, versions_sql.RESTATED_LINES_SQL, {}),
