@@ -2,8 +2,8 @@
 
 The directory holds ``bill_skus``, ``project_sku_usage`` and, for the export
 checks, ``bill_export`` and ``usage_export`` as Parquet.  Every job returns a
-lazy DataFrame; nothing runs until the caller acts on it (jobs that publish
-files or maintain tables run their writes before returning).
+lazy DataFrame; nothing runs until the caller acts on it, except that jobs which
+publish files, maintain tables or store sums do so before returning.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, history, metrics, per_version, ranking, repairs, reports
-from apportion.operators.allocation import Allocation
+from apportion.operators.allocation import Allocation, summed_usage
 from apportion.operators.allocation import project_category_emissions as per_category
 from apportion.operators.allocation import project_lever_savings as per_lever
 from apportion.sources.workbooks import BILL_SHEET, USAGE_SHEET, workbook_rows, workbook_table
@@ -25,6 +25,7 @@ from apportion.sources.tables import (
     missing_column_rows,
     read_table,
 )
+from apportion.sources.workspace import stored
 
 
 def _raw(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,6 +37,19 @@ def allocation_of(spark: SparkSession, source_dir: str, settings: C.Settings | N
     return Allocation.of(bill, usage, settings)
 
 
+def summed_allocation_of(spark: SparkSession, source_dir: str, emissions: bool = False) -> Allocation:
+    """The same allocation for results that combine several totals: usage is read once, summed and kept.
+
+    With ``emissions`` the project emissions are kept as well, for results that rank them.
+    Both stay in the shared work folder, since the caller reads them after this returns.
+    """
+    rows = allocation_of(spark, source_dir)
+    a = Allocation(rows.bill, stored(summed_usage(rows.usage), "usage-sums"), rows.settings)
+    if emissions:
+        a.emissions = stored(a.emissions, "project-emissions")
+    return a
+
+
 # --- cleaning and parsing -------------------------------------------------------------
 
 
@@ -258,11 +272,11 @@ def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.portfolio_summary(allocation_of(spark, source_dir))
+    return metrics.portfolio_summary(summed_allocation_of(spark, source_dir))
 
 
 def portfolio_summary_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.portfolio_totals(allocation_of(spark, source_dir))
+    return metrics.portfolio_totals(summed_allocation_of(spark, source_dir))
 
 
 def usage_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,23 +300,23 @@ def product_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_input_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.region_input_share(allocation_of(spark, source_dir))
+    return metrics.region_input_share(summed_allocation_of(spark, source_dir))
 
 
 def region_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.region_intensity(allocation_of(spark, source_dir))
+    return metrics.region_intensity(summed_allocation_of(spark, source_dir))
 
 
 def region_proxy_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.region_proxy_index(allocation_of(spark, source_dir))
+    return metrics.region_proxy_index(summed_allocation_of(spark, source_dir))
 
 
 def growth_targets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.growth_targets(allocation_of(spark, source_dir))
+    return metrics.growth_targets(summed_allocation_of(spark, source_dir))
 
 
 def growth_targets_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.growth_targets_wide(allocation_of(spark, source_dir))
+    return metrics.growth_targets_wide(summed_allocation_of(spark, source_dir))
 
 
 def reduction_levers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,15 +331,15 @@ def _concentration(a: Allocation) -> DataFrame:
 
 
 def project_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.project_hotspots(allocation_of(spark, source_dir).emissions)
+    return ranking.project_hotspots(summed_allocation_of(spark, source_dir, emissions=True).emissions)
 
 
 def project_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _concentration(allocation_of(spark, source_dir))
+    return _concentration(summed_allocation_of(spark, source_dir, emissions=True))
 
 
 def calculation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = allocation_of(spark, source_dir)
+    a = summed_allocation_of(spark, source_dir, emissions=True)
     return metrics.calculation_summary(a, _concentration(a))
 
 
@@ -340,7 +354,7 @@ def report_footprint(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = allocation_of(spark, source_dir)
+    a = summed_allocation_of(spark, source_dir)
     counts = metrics.project_counts(a.usage)
     allocated = a.emissions.agg(F.count_distinct("project_id"))
     return reports.report_funnel(
@@ -349,18 +363,18 @@ def report_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_top_projects(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = allocation_of(spark, source_dir)
+    a = summed_allocation_of(spark, source_dir, emissions=True)
     top = ranking.top_project_emissions(a.emissions, a.settings.top_k)
     return reports.report_top_projects(top, a.settings.region_suffix, a.settings.top_k)
 
 
 def report_region_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = allocation_of(spark, source_dir)
+    a = summed_allocation_of(spark, source_dir)
     return reports.report_region_bands(metrics.region_proxy_index(a), a.settings.region_suffix)
 
 
 def report_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = allocation_of(spark, source_dir)
+    a = summed_allocation_of(spark, source_dir)
     return reports.report_scenarios(metrics.growth_targets(a), a.settings.stretch)
 
 

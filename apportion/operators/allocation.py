@@ -43,6 +43,16 @@ def key_stats(usage: DataFrame) -> DataFrame:
     )
 
 
+def summed_usage(usage: DataFrame) -> DataFrame:
+    """Usage with one row per key, project and region in place of many, for results that need no single rows.
+
+    Rows with a positive share are summed apart from the others, so conditions on a
+    positive share select the same amounts as before.
+    """
+    groups = usage.groupBy(*C.KEY, "project_id", "region", positive(C.SHARE).alias("_positive"))
+    return groups.agg(F.sum(C.SHARE).alias(C.SHARE)).drop("_positive")
+
+
 def sku_weights(usage: DataFrame) -> DataFrame:
     """The weight each bill line of a key is split by; one row per usage key, no filter."""
     return key_stats(usage).select(*C.KEY, C.WEIGHT)

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports, versions
-from apportion.operators.allocation import Allocation
+from apportion.operators.allocation import Allocation, summed_usage
 from apportion.sources import sinks
 from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import (
@@ -51,7 +51,7 @@ def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "e
     (scan, aggregate, join, aggregate), so a partition lost with an executor is
     recomputed from it.  Call :func:`release` when the run is done.
     """
-    for name in ("stats", "coverage", "emissions"):
+    for name in ("usage", "stats", "coverage", "emissions"):
         if name in parts:
             cached = getattr(a, name).persist(StorageLevel.MEMORY_AND_DISK)
             cached.count()
@@ -61,7 +61,7 @@ def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "e
 
 def release(a: Allocation) -> None:
     """Drop what :func:`materialize` persisted."""
-    for name in ("stats", "coverage", "emissions"):
+    for name in ("usage", "stats", "coverage", "emissions"):
         df = a.__dict__.get(name)
         if df is not None and df.is_cached:
             df.unpersist()
@@ -86,7 +86,7 @@ def build_outputs(a: Allocation, raw_bill: DataFrame, raw_usage: DataFrame) -> d
         "reduction_levers": metrics.reduction_levers(a.bill, s.levers),
         "project_emissions_exact": a.emissions,
         "unallocated_bill_overhead": a.overhead,
-        "source_audit": audit.source_audit(a.bill, a.usage, a.stats, s.micro_amount),
+        "source_audit": audit.source_audit(a.bill, cleaning.clean_project(raw_usage), a.stats, s.micro_amount),
         "source_notes": controls.source_notes(raw_bill, raw_usage),
         "calculation_summary": metrics.calculation_summary(a, concentration),
     }
@@ -127,7 +127,8 @@ def allocation_run(
     reconciliation is evaluated before the first write and raises if it fails.
     Returns (portfolio summary, written outputs).
     """
-    a = materialize(Allocation.of(bill, usage, settings))
+    rows = Allocation.of(bill, usage, settings)
+    a = materialize(Allocation(rows.bill, summed_usage(rows.usage), rows.settings), ("usage", "stats", "coverage", "emissions"))
     try:
         a.check_reconciled()
         outputs = build_outputs(a, bill, usage)

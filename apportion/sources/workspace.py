@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CONF = "spark.checkpoint.dir"
 
@@ -43,6 +44,13 @@ def job_dir(spark: SparkSession, kind: str, source_dir: str) -> str:
     return f"{shared_dir(spark)}/apportion/{kind}/{digest}"
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for a table that several steps of a job read."""
+    folder = f"{shared_dir(df.sparkSession)}/apportion/{kind}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -33,7 +33,7 @@ from apportion.operators import cleaning
 from apportion.operators.allocation import KG, MATCHED_SHARE
 from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE
-from apportion.sources.workspace import job_dir
+from apportion.sources.workspace import job_dir, stored
 from apportion.streaming.sources import table_stream
 
 WEIGHTS_SCHEMA = "provider string, sku_description string, total_project_share_for_sku double"
@@ -169,24 +169,30 @@ def streaming_allocation(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is evaluated once, here; each batch replaces the pending one before it.
+        pending = f"{target.rstrip('/')}-pending"
+        batch.write.mode("overwrite").parquet(pending)
+        changed = batch.sparkSession.read.parquet(pending)
+        earlier = read_batches(batch.sparkSession, target, SUMS_SCHEMA, "bigint").where(F.col(BATCH) < batch_id)
+        now = _newest(earlier.unionByName(changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), GROUP)
+        touched = now.join(changed.select(*C.KEY).distinct(), list(C.KEY), "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = read_batches(batch.sparkSession, target, SUMS_SCHEMA, "bigint").where(F.col(BATCH) < batch_id)
-            now = _newest(earlier.unionByName(changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), GROUP)
-            touched = now.join(changed.select(*C.KEY).distinct(), list(C.KEY), "left_semi")
             totals = reconciled_totals(bill_totals_from_sums(touched), emissions_from_sums(touched), tolerance).first()
             if not totals["_reconciled"]:
                 raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
-            write_batch(changed, target, batch_id)
         finally:
-            changed.unpersist()
+            touched.unpersist()
+        write_batch(changed, target, batch_id)
 
     return _start(_key_sums(bill_rows, usage_rows), publish, checkpoint, available_now)
 
 
 def current_sums(spark: SparkSession, target: str) -> DataFrame:
-    """The newest sums of every group that an allocation stream maintains in ``target``."""
-    return _newest(read_batches(spark, target, SUMS_SCHEMA, "bigint"), GROUP)
+    """The newest sums of every group that an allocation stream maintains in ``target``.
+
+    They are stored, since results read them in several places.
+    """
+    return stored(_newest(read_batches(spark, target, SUMS_SCHEMA, "bigint"), GROUP), "stream-sums")
 
 
 def current_emissions(spark: SparkSession, target: str) -> DataFrame:
