@@ -228,6 +228,7 @@ class Expected:
 
     def __init__(self, model: Model):
         self.starts, self.moves, self.emit = (x.astype(np.float32) for x in (model.starts, model.moves, model.emit))
+        self.by_state = np.ascontiguousarray(self.emit.T)
         self.sums = [np.zeros(x.shape) for x in (self.starts, self.moves, self.emit)]
 
     def add(self, groups: np.ndarray, offsets: np.ndarray) -> None:
@@ -247,26 +248,29 @@ class Expected:
         inside = steps < lengths
         tokens = groups[np.where(inside, begins + steps, begins)]
         active = inside.sum(1)
-        emitted = self.emit[tokens]
+        # States come before stretches, so that every step works along long rows.
+        emitted = np.empty((len(tokens), len(self.moves), len(lengths)), np.float32)
+        for t, row in enumerate(tokens):
+            np.take(self.by_state, row, axis=1, out=emitted[t], mode="clip")
         forward, scale = np.empty_like(emitted), np.ones(tokens.shape, np.float32)
         for t, m in enumerate(active):
-            ahead = self.starts[later] if t == 0 else forward[t - 1, :m] @ self.moves
-            forward[t, :m] = ahead * emitted[t, :m]
-            scale[t, :m] = forward[t, :m].sum(1)
-            forward[t, :m] /= scale[t, :m, None]
+            ahead = self.starts.T[:, later] if t == 0 else self.moves.T @ forward[t - 1, :, :m]
+            np.multiply(ahead, emitted[t, :, :m], out=forward[t, :, :m])
+            scale[t, :m] = forward[t, :, :m].sum(0)
+            forward[t, :, :m] /= scale[t, :m]
         backward, moves = np.ones(emitted.shape[1:], np.float32), np.zeros(self.moves.shape)
         for t in range(len(active) - 1, -1, -1):
             if t + 1 < len(active):
                 m = active[t + 1]
-                onward = emitted[t + 1, :m] * backward[:m] / scale[t + 1, :m, None]
-                moves += forward[t, :m].T @ onward
-                backward[:m] = onward @ self.moves.T
-            forward[t, : active[t]] *= backward[: active[t]]
+                onward = emitted[t + 1, :, :m] * backward[:, :m] / scale[t + 1, :m]
+                moves += forward[t, :, :m] @ onward.T
+                backward[:, :m] = self.moves @ onward
+            forward[t, :, : active[t]] *= backward[:, : active[t]]
         self.sums[1] += moves * self.moves
-        np.add.at(self.sums[0], later, forward[0])
-        shares, seen = forward[inside], tokens[inside]
-        for state in range(shares.shape[1]):
-            self.sums[2][:, state] += np.bincount(seen, shares[:, state], len(self.emit))
+        np.add.at(self.sums[0], later, forward[0].T)
+        seen = tokens[inside]
+        for state in range(len(self.moves)):
+            self.sums[2][:, state] += np.bincount(seen, forward[:, state][inside], len(self.emit))
 
 
 def _groups(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
