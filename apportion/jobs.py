@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion import config as C
-from apportion.operators import audit, checks, cleaning, controls, history, metrics, per_version, ranking, repairs, reports
+from apportion.operators import audit, checks, cleaning, controls, growth, history, metrics, per_version, ranking, repairs, reports
 from apportion.operators.allocation import Allocation, summed_usage
 from apportion.operators.allocation import project_category_emissions as per_category
 from apportion.operators.allocation import project_lever_savings as per_lever
@@ -25,7 +25,7 @@ from apportion.sources.tables import (
     missing_column_rows,
     read_table,
 )
-from apportion.sources.workspace import stored
+from apportion.sources.workspace import job_dir, stored
 
 
 def _raw(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -148,6 +148,12 @@ def portfolio_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.portfolio_history(a.bill, a.usage)
 
 
+def source_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workbooks, and estimated keys and projects, that the data covers by each month's end."""
+    a = allocation_of(spark, source_dir)
+    return growth.source_growth(a.bill, a.usage, job_dir(spark, "version-sketches", source_dir))
+
+
 def allocation_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each workbook version allocated on its own, beside its file's first version."""
     a = allocation_of(spark, source_dir)
