@@ -85,6 +85,3 @@ class Settings:
     region_suffix: str = REGION_SUFFIX
     levers: tuple[Lever, ...] = DEFAULT_LEVERS
     skew: SkewPolicy = field(default_factory=SkewPolicy)
-
-
-DEFAULT_SETTINGS = Settings()

@@ -240,9 +240,8 @@ def reconciliation(
             F.col("tolerance_kg").cast("string"),
         )
     )
-    return report.withColumn(
-        "reconciled", F.when(F.col("reconciled"), F.lit(True)).otherwise(failure.cast("boolean"))
-    )
+    # As a condition the check also runs where a caller only counts the row or reads other columns.
+    return report.where(F.when(F.col("reconciled"), F.lit(True)).otherwise(failure.cast("boolean")))
 
 
 class ReconciliationError(RuntimeError):

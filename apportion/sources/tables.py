@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,22 +47,3 @@ def missing_column_rows(
         for column in missing_columns(df.columns, required[name])
     ]
     return spark.createDataFrame(rows, "table_name string, missing_column string")
-
-
-@dataclass(frozen=True)
-class Sources:
-    """The raw inputs of one analysis: bill and usage sheet rows, and optional CSV exports."""
-
-    bill: DataFrame
-    usage: DataFrame
-    bill_export: DataFrame | None = None
-    usage_export: DataFrame | None = None
-
-    @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, exports: bool = False) -> Sources:
-        return cls(
-            bill=read_table(spark, source_dir, BILL_TABLE),
-            usage=read_table(spark, source_dir, USAGE_TABLE),
-            bill_export=read_table(spark, source_dir, BILL_EXPORT_TABLE) if exports else None,
-            usage_export=read_table(spark, source_dir, USAGE_EXPORT_TABLE) if exports else None,
-        )

@@ -61,6 +61,8 @@ def test_negative_share_over_allocates_and_fails_reconciliation(spark):
         check_reconciled(a.coverage, a.emissions)
     with pytest.raises(Exception, match="does not reconcile"):
         a.reconciliation().collect()
+    with pytest.raises(Exception, match="does not reconcile"):
+        a.reconciliation().count()
 
 
 def test_weight_zero_is_overhead_and_reconciles(spark):
