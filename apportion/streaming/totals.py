@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from apportion import config as C
 from apportion.functions import positive, safe_ratio, sum0
 from apportion.operators import cleaning
 from apportion.operators.allocation import KG, MATCHED_SHARE
+from apportion.operators.per_version import totals_of_keys
 from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE
 from apportion.sources.workspace import job_dir, stored
@@ -52,8 +52,8 @@ def _start(rows: DataFrame, publish: Callable[[DataFrame, int], None], checkpoin
 def _newest(batches: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row from the newest batch that has one."""
     values = [c for c in batches.columns if c not in (*key, BATCH)]
-    newest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
-    return newest.select(*key, "newest.*")
+    # Column by column, numbers are aggregated by hash; as one struct all rows would be sorted.
+    return batches.groupBy(*key).agg(*[F.max_by(c, BATCH).alias(c) for c in values])
 
 
 # --- key weights ---------------------------------------------------------------------------
@@ -112,6 +112,13 @@ def _key_sums(bill_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
     )
 
 
+def _key_totals(sums: DataFrame) -> DataFrame:
+    """Per key: its billed amount, its weight and its positive shares, in one grouping."""
+    return sums.groupBy(*C.KEY).agg(
+        F.sum("amount").alias("amount"), F.sum("abs_amount").alias("mass"), F.sum("share").alias("weight"), F.sum("positive_share").alias("positive_share")
+    )
+
+
 def emissions_from_sums(sums: DataFrame) -> DataFrame:
     """Project emissions from the per-key sums (a batch computation over aggregate state)."""
     bill = sums.where(F.col("kind") == "bill").select(*C.KEY, "amount", F.col("rows").alias("lines"))
@@ -173,15 +180,14 @@ def streaming_allocation(
         pending = f"{target.rstrip('/')}-pending"
         batch.write.mode("overwrite").parquet(pending)
         changed = batch.sparkSession.read.parquet(pending)
+        touched = changed
         earlier = read_batches(batch.sparkSession, target, SUMS_SCHEMA, "bigint").where(F.col(BATCH) < batch_id)
-        now = _newest(earlier.unionByName(changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), GROUP)
-        touched = now.join(changed.select(*C.KEY).distinct(), list(C.KEY), "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            totals = reconciled_totals(bill_totals_from_sums(touched), emissions_from_sums(touched), tolerance).first()
-            if not totals["_reconciled"]:
-                raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
-        finally:
-            touched.unpersist()
+        if not earlier.isEmpty():
+            of_keys = earlier.join(changed.select(*C.KEY).distinct(), list(C.KEY), "left_semi")
+            touched = _newest(of_keys.unionByName(changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), GROUP)
+        totals = totals_of_keys(_key_totals(touched), tolerance=tolerance).first()
+        if not totals["reconciled"]:
+            raise StreamReconciliationError(f"batch {batch_id} does not reconcile: {totals.asDict()}")
         write_batch(changed, target, batch_id)
 
     return _start(_key_sums(bill_rows, usage_rows), publish, checkpoint, available_now)
@@ -190,9 +196,12 @@ def streaming_allocation(
 def current_sums(spark: SparkSession, target: str) -> DataFrame:
     """The newest sums of every group that an allocation stream maintains in ``target``.
 
-    They are stored, since results read them in several places.
+    A single batch has every group once and is read as it is.  Of several batches the newest
+    sums are stored, since results read them in several places.
     """
-    return stored(_newest(read_batches(spark, target, SUMS_SCHEMA, "bigint"), GROUP), "stream-sums")
+    batches = read_batches(spark, target, SUMS_SCHEMA, "bigint")
+    first, last = batches.agg(F.min(BATCH), F.max(BATCH)).first()
+    return batches.drop(BATCH) if first == last else stored(_newest(batches, GROUP), "stream-sums")
 
 
 def current_emissions(spark: SparkSession, target: str) -> DataFrame:

@@ -14,7 +14,7 @@ from apportion.operators.metrics import portfolio_totals
 from apportion.sources import batches
 from apportion.sources.tables import read_table
 from apportion.streaming import ingest, totals
-from apportion.streaming.sources import file_stream
+from apportion.streaming.sources import file_stream, table_stream
 from tests.conftest import data_dir
 
 
@@ -214,3 +214,11 @@ def test_streams_read_tables_that_are_folders_of_part_files(spark, folders, job)
     for a, b in zip(got, want):
         assert [x if isinstance(x, float) else 0 for x in a] == pytest.approx([x if isinstance(x, float) else 0 for x in b])
         assert [x for x in a if not isinstance(x, float)] == [x for x in b if not isinstance(x, float)]
+
+
+def test_sums_of_a_single_batch_are_read_where_the_stream_wrote_them(spark):
+    source, target = data_dir("sf0.001"), f"{tempfile.mkdtemp(prefix='sums-')}/sums"
+    streams = [table_stream(spark, source, name) for name in ("bill_skus", "project_sku_usage")]
+    totals.streaming_allocation(*streams, target, f"{target}-checkpoint").awaitTermination()
+    files = totals.current_sums(spark, target).inputFiles()
+    assert files and all(target in name for name in files)
