@@ -33,3 +33,9 @@ def test_hotspot_rank_has_no_single_partition_window(spark):
     windows = [line for line in final.splitlines() if "Window [" in line]
     assert windows
     assert all("_range" in line for line in windows if "row_number" in line)
+
+
+def test_versions_are_allocated_in_one_pass_over_the_usage(spark):
+    text = plan_text(jobs.allocation_by_version(spark, data_dir("sf0.001")))
+    scans = [line for line in text.split("== Initial Plan ==")[-1].splitlines() if "FileScan parquet" in line]
+    assert sum("project_share_of_total#" in line for line in scans) == 1
