@@ -116,6 +116,13 @@ def test_toxic_and_poor_texts_are_found_on_texts_not_learned_from(spark):
         assert module.scored(pages, nothing).count() == 80
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    texts = ["calm river " * (i % 7 + 1) if i % 5 else "$! " * (i % 11 + 1) for i in range(3000)]
+    docs = docs_of(spark, texts)
+    ranking = quality_ranking.train(docs.selectExpr("doc_id", "int(doc_id % 5 > 0) AS label"), docs)
+    assert ranking.centre == pytest.approx(quality_ranking.feature_rows(texts).mean(axis=0), rel=1e-9)
+
+
 def test_archives_come_back_whole_with_revisits(spark):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b", None), (4, "http://c", "short"), (5, "http://d", "short"), (6, "http://e\r\nX: y", "a\r\n\r\nWARC/1.1\r\n" * 100)]
