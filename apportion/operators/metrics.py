@@ -79,7 +79,7 @@ PORTFOLIO_METRICS = (
 
 def portfolio_summary(a: Allocation) -> DataFrame:
     """The portfolio as seven (metric, value) rows; project counts given as doubles."""
-    counts = row_scalar(project_counts(a.usage))
+    counts = row_scalar(project_counts(a.projects))
     wide = portfolio_totals(a).withColumns(
         {
             "projects_total": counts["projects_total"],
@@ -189,7 +189,7 @@ def index_regions(
 
 def growth_figures(a: Allocation) -> DataFrame:
     """One row: n projects now, n2 = round-half-even(growth * n), billed total T, active projects."""
-    counts = project_counts(a.usage)
+    counts = project_counts(a.projects)
     total = a.bill.agg(sum0(C.AMOUNT)).scalar()
     return counts.select(
         F.col("projects_total").alias("n"),

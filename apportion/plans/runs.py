@@ -40,6 +40,7 @@ from apportion.sources.tables import (
 )
 from apportion.sources.workspace import job_dir
 
+PERSISTED = ("usage", "projects", "stats", "coverage", "emissions")
 RECORD_OUTPUTS = ("source_audit", "source_notes", "calculation_summary")
 
 
@@ -51,7 +52,7 @@ def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "e
     (scan, aggregate, join, aggregate), so a partition lost with an executor is
     recomputed from it.  Call :func:`release` when the run is done.
     """
-    for name in ("usage", "stats", "coverage", "emissions"):
+    for name in PERSISTED:
         if name in parts:
             cached = getattr(a, name).persist(StorageLevel.MEMORY_AND_DISK)
             cached.count()
@@ -61,7 +62,7 @@ def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "e
 
 def release(a: Allocation) -> None:
     """Drop what :func:`materialize` persisted."""
-    for name in ("usage", "stats", "coverage", "emissions"):
+    for name in PERSISTED:
         df = a.__dict__.get(name)
         if df is not None and df.is_cached:
             df.unpersist()
@@ -71,7 +72,7 @@ def build_outputs(a: Allocation, raw_bill: DataFrame, raw_usage: DataFrame) -> d
     """The twelve output tables and three records of a run, as lazy DataFrames."""
     s = a.settings
     hotspots = ranking.project_hotspots(a.emissions)
-    n = metrics.project_counts(a.usage).select("projects_total").scalar()
+    n = metrics.project_counts(a.projects).select("projects_total").scalar()
     concentration = ranking.project_concentration(hotspots, n, s.top_k, C.TOP_SHARES)
     return {
         "portfolio_summary": metrics.portfolio_summary(a),
@@ -128,7 +129,9 @@ def allocation_run(
     Returns (portfolio summary, written outputs).
     """
     rows = Allocation.of(bill, usage, settings)
-    a = materialize(Allocation(rows.bill, summed_usage(rows.usage), rows.settings), ("usage", "stats", "coverage", "emissions"))
+    a = Allocation(rows.bill, summed_usage(rows.usage), rows.settings)
+    a.projects = rows.projects  # counts the rows of the sheet, not those sums
+    a = materialize(a, PERSISTED)
     try:
         a.check_reconciled()
         outputs = build_outputs(a, bill, usage)

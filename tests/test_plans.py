@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from apportion import jobs
+from apportion.operators import metrics
+from apportion.operators.allocation import Allocation
+from apportion.plans import runs
+from apportion.sources.tables import BILL_TABLE, USAGE_TABLE, read_table
 from tests.conftest import data_dir
 
 
@@ -39,3 +43,13 @@ def test_versions_are_allocated_in_one_pass_over_the_usage(spark):
     text = plan_text(jobs.allocation_by_version(spark, data_dir("sf0.001")))
     scans = [line for line in text.split("== Initial Plan ==")[-1].splitlines() if "FileScan parquet" in line]
     assert sum("project_share_of_total#" in line for line in scans) == 1
+
+
+def test_usage_is_gathered_by_project_once_for_a_whole_run(spark):
+    tables = [read_table(spark, data_dir("sf0.001"), name) for name in (BILL_TABLE, USAGE_TABLE)]
+    a = runs.materialize(Allocation.of(*tables), runs.PERSISTED)
+    try:
+        text = plan_text(metrics.project_counts(a.projects)).split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in text and "hashpartitioning(project_id" not in text
+    finally:
+        runs.release(a)
