@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apportion import config as C
 from apportion.functions import collapse_whitespace, positive, sum0
-from apportion.operators.allocation import USAGE_ROWS, key_stats
+from apportion.operators.allocation import USAGE_ROWS, key_stats, project_usage
 from apportion.operators.metrics import row_scalar
 
 GRAIN_COLUMNS = (
@@ -191,18 +191,16 @@ def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
     )
 
 
-def usage_profile(usage: DataFrame) -> DataFrame:
-    """Every usage metric of the audit, with the usage rows summed per (project, region) first.
+def usage_profile(projects: DataFrame) -> DataFrame:
+    """Every usage metric of the audit, from the usage summed by :func:`project_usage`.
 
-    Partial aggregation does that sum before the shuffle; projects and regions
-    are then counted over the sums, so no usage row is expanded once per
-    distinct count.  The totals and the per-project figures (a scalar
-    subquery) each read the usage columns once.
+    Projects and regions are counted over the sums, so no usage row is expanded once per
+    distinct count.  The totals and the per-project figures (a scalar subquery) each read
+    the sums once.
     """
-    pos = positive(C.SHARE)
-    cells = usage.groupBy("project_id", "region").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(pos).alias("positive_rows"),
+    cells = projects.groupBy("project_id", "region").agg(
+        F.sum(USAGE_ROWS).alias("rows"),
+        sum0(F.when(positive(C.SHARE), F.col(USAGE_ROWS))).cast("long").alias("positive_rows"),
         F.sum(C.SHARE).alias("share"),
     )
     projects = cells.groupBy("project_id").agg(
@@ -247,9 +245,13 @@ def key_sets(bill: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def source_audit(bill: DataFrame, usage: DataFrame, stats: DataFrame | None = None, micro: float = C.MICRO_AMOUNT) -> DataFrame:
+def source_audit(
+    bill: DataFrame, usage: DataFrame, stats: DataFrame | None = None, micro: float = C.MICRO_AMOUNT, projects: DataFrame | None = None
+) -> DataFrame:
     """The 23-metric audit record of both sources, as one row.
 
+    ``stats`` and ``projects`` are the usage summed by key and by project, if a caller has them.
+
     One pass per grain: the bill rows, the bill keys, the usage rows (summed per
     project and region) and the two key sets; the one-row results are combined
     through scalar subqueries.
@@ -257,7 +259,7 @@ def source_audit(bill: DataFrame, usage: DataFrame, stats: DataFrame | None = No
     stats = stats if stats is not None else key_stats(usage)
     parts = [
         audit_key_multiplicity(bill),
-        usage_profile(usage),
+        usage_profile(projects if projects is not None else project_usage(usage)),
         key_sets(bill, stats),
     ]
     base = bill_profile(bill, micro)

@@ -87,7 +87,7 @@ def build_outputs(a: Allocation, raw_bill: DataFrame, raw_usage: DataFrame) -> d
         "reduction_levers": metrics.reduction_levers(a.bill, s.levers),
         "project_emissions_exact": a.emissions,
         "unallocated_bill_overhead": a.overhead,
-        "source_audit": audit.source_audit(a.bill, cleaning.clean_project(raw_usage), a.stats, s.micro_amount),
+        "source_audit": audit.source_audit(a.bill, a.usage, a.stats, s.micro_amount, a.projects),
         "source_notes": controls.source_notes(raw_bill, raw_usage),
         "calculation_summary": metrics.calculation_summary(a, concentration),
     }
