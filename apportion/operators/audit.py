@@ -191,14 +191,17 @@ def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
     )
 
 
-def usage_profile(projects: DataFrame) -> DataFrame:
+def usage_profile(usage: DataFrame, projects: DataFrame | None = None) -> DataFrame:
     """Every usage metric of the audit, from the usage summed by :func:`project_usage`.
 
+    A caller that has those sums gives them as ``projects``; ``usage`` is not read then.
+
     Projects and regions are counted over the sums, so no usage row is expanded once per
     distinct count.  The totals and the per-project figures (a scalar subquery) each read
     the sums once.
     """
-    cells = projects.groupBy("project_id", "region").agg(
+    sums = projects if projects is not None else project_usage(usage)
+    cells = sums.groupBy("project_id", "region").agg(
         F.sum(USAGE_ROWS).alias("rows"),
         sum0(F.when(positive(C.SHARE), F.col(USAGE_ROWS))).cast("long").alias("positive_rows"),
         F.sum(C.SHARE).alias("share"),
@@ -259,7 +262,7 @@ def source_audit(
     stats = stats if stats is not None else key_stats(usage)
     parts = [
         audit_key_multiplicity(bill),
-        usage_profile(projects if projects is not None else project_usage(usage)),
+        usage_profile(usage, projects),
         key_sets(bill, stats),
     ]
     base = bill_profile(bill, micro)
