@@ -47,11 +47,19 @@ def bill_key_profile(bill: DataFrame) -> DataFrame:
 
 
 def audit_key_multiplicity(bill: DataFrame) -> DataFrame:
-    profile = bill_key_profile(bill)
-    return profile.agg(
+    """Keys with several lines, product categories or usage categories.
+
+    A key has several categories when its smallest and largest differ, so none are gathered.
+    """
+    keys = bill.groupBy(*C.KEY).agg(
+        F.count(F.lit(1)).alias("bill_rows"),
+        (F.min("product_category") < F.max("product_category")).alias("products_differ"),
+        (F.min("usage_category") < F.max("usage_category")).alias("usages_differ"),
+    )
+    return keys.agg(
         F.count_if(F.col("bill_rows") > 1).alias("duplicate_provider_sku_groups"),
-        F.count_if(F.col("product_categories") > 1).alias("provider_sku_multi_product_category_groups"),
-        F.count_if(F.col("usage_categories") > 1).alias("provider_sku_multi_usage_category_groups"),
+        F.count_if("products_differ").alias("provider_sku_multi_product_category_groups"),
+        F.count_if("usages_differ").alias("provider_sku_multi_usage_category_groups"),
     )
 
 
@@ -175,20 +183,32 @@ SOURCE_AUDIT_COLUMNS = (
 
 
 def bill_profile(bill: DataFrame, micro: float = C.MICRO_AMOUNT) -> DataFrame:
-    """Every per-row bill metric of the audit in one scan: grain counts, amounts, near duplicates."""
+    """Every per-row bill metric of the audit: grain counts, amounts, near duplicates.
+
+    Each grain is counted over the groups of the next finer one, so no line is expanded
+    once per distinct count, and a bill gathered by key only moves one row per key.
+    """
     amount = F.col(C.AMOUNT)
-    collapsed = [collapse_whitespace(c) for c in C.BILL_TEXT]
-    return bill.agg(
+    sums = ("bill_rows", "bill_zero_emission_rows", "bill_micro_rows_leq_1e_6", "bill_total_kg")
+    groups = bill.groupBy(*C.BILL_TEXT).agg(
         F.count(F.lit(1)).alias("bill_rows"),
-        F.count_distinct("sku_description").alias("bill_unique_sku_descriptions"),
-        F.count_distinct("provider", "sku_description").alias("bill_unique_provider_sku"),
-        F.count_distinct("provider", "sku_description", "product_category").alias("bill_unique_provider_sku_product"),
-        F.count_distinct(*C.BILL_TEXT).alias("bill_unique_full_grain"),
         F.count_if(amount == 0).alias("bill_zero_emission_rows"),
         F.count_if(amount <= F.lit(micro)).alias("bill_micro_rows_leq_1e_6"),
         sum0(amount).alias("bill_total_kg"),
-        (F.count(F.lit(1)) - F.count_distinct(*collapsed)).alias("whitespace_only_near_duplicate_full_grain_groups"),
     )
+    for grain, finer in (
+        (C.BILL_TEXT[:3], "bill_unique_full_grain"),
+        (C.KEY, "bill_unique_provider_sku_product"),
+        (("sku_description",), "bill_unique_provider_sku"),
+        ((), "bill_unique_sku_descriptions"),
+    ):
+        groups = groups.groupBy(*grain).agg(
+            F.count(F.lit(1)).alias(finer), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]
+        )
+        sums = (*sums, finer)
+    near = row_scalar(audit_near_duplicates(bill))
+    name = "whitespace_only_near_duplicate_full_grain_groups"
+    return groups.withColumn(name, near[name])
 
 
 def usage_profile(usage: DataFrame, projects: DataFrame | None = None) -> DataFrame:

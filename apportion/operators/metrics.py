@@ -20,7 +20,9 @@ from apportion.operators.allocation import (
     MATCHED_SHARE,
     Allocation,
     matched_keys,
+    salts,
 )
+from apportion.operators.skew import salted_join
 
 
 def row_scalar(one_row: DataFrame) -> Column:
@@ -41,11 +43,10 @@ def _long_rows(df: DataFrame, name_col: str, value_col: str, names: Sequence[str
 
 def project_counts(usage: DataFrame) -> DataFrame:
     """All distinct cleaned project ids ('' included) and those with a positive-share row."""
-    return usage.agg(
-        F.count_distinct("project_id").alias("projects_total"),
-        F.count_distinct(F.when(positive(C.SHARE), F.col("project_id"))).alias(
-            "projects_with_positive_share"
-        ),
+    per_project = usage.groupBy("project_id").agg(F.max(positive(C.SHARE)).alias("_active"))
+    return per_project.agg(
+        F.count("project_id").alias("projects_total"),
+        F.count(F.when(F.col("_active"), F.col("project_id"))).alias("projects_with_positive_share"),
     )
 
 
@@ -127,9 +128,10 @@ def region_input_share(a: Allocation) -> DataFrame:
     per key and region before it meets the matched keys, so even the most used key
     brings one row per region to the join.
     """
-    per_key = a.usage.groupBy(*C.KEY, "region").agg(sum0(C.SHARE).alias(C.SHARE))
+    salt = salts(a.usage)
+    per_key = a.usage.groupBy(*C.KEY, *salt, "region").agg(sum0(C.SHARE).alias(C.SHARE))
     keys = matched_keys(a.bill, a.weights).withColumn("_matched", F.lit(True))
-    return per_key.join(keys, list(C.KEY), "left").groupBy("region").agg(
+    return salted_join(per_key, keys, C.KEY, a.hot if salt else None, ["region"], "left").groupBy("region").agg(
         sum0(C.SHARE).alias("total_input_share"),
         sum0(F.when(F.col("_matched"), F.col(C.SHARE))).alias(MATCHED_SHARE),
     )

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from apportion import config as C
 from apportion.operators import audit, checks, cleaning, controls, metrics, ranking, reports, versions
-from apportion.operators.allocation import Allocation, summed_usage
+from apportion.operators.allocation import Allocation
 from apportion.sources import sinks
 from apportion.sources.batches import BATCH, read_batches, write_batch
 from apportion.sources.tables import (
@@ -60,6 +60,17 @@ def materialize(a: Allocation, parts: tuple[str, ...] = ("stats", "coverage", "e
     return a
 
 
+def materialize_by_key(a: Allocation) -> Allocation:
+    """The same allocation with every shared table computed once and laid out by key.
+
+    Bill lines are read from the flagged bill then, so sums and joins by key move neither
+    them nor the usage again.
+    """
+    a = materialize(a.gathered(), ("usage", "projects", "stats", "coverage"))
+    a.bill = a.coverage.select(*a.bill.columns)
+    return materialize(a, ("emissions",))
+
+
 def release(a: Allocation) -> None:
     """Drop what :func:`materialize` persisted."""
     for name in PERSISTED:
@@ -128,10 +139,7 @@ def allocation_run(
     reconciliation is evaluated before the first write and raises if it fails.
     Returns (portfolio summary, written outputs).
     """
-    rows = Allocation.of(bill, usage, settings)
-    a = Allocation(rows.bill, summed_usage(rows.usage), rows.settings)
-    a.projects = rows.projects  # counts the rows of the sheet, not those sums
-    a = materialize(a, PERSISTED)
+    a = materialize_by_key(Allocation.of(bill, usage, settings))
     try:
         a.check_reconciled()
         outputs = build_outputs(a, bill, usage)

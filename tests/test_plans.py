@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from apportion import jobs
-from apportion.operators import metrics
-from apportion.operators.allocation import Allocation
+from apportion.operators import audit, metrics
+from apportion.operators.allocation import Allocation, bill_per_key, key_stats
 from apportion.plans import runs
 from apportion.sources.tables import BILL_TABLE, USAGE_TABLE, read_table
 from tests.conftest import data_dir
@@ -53,3 +53,14 @@ def test_usage_is_gathered_by_project_once_for_a_whole_run(spark):
         assert "InMemoryTableScan" in text and "hashpartitioning(project_id" not in text
     finally:
         runs.release(a)
+
+
+def test_a_whole_run_moves_bill_and_usage_rows_by_key_once(spark):
+    tables = [read_table(spark, data_dir("sf0.001"), name) for name in (BILL_TABLE, USAGE_TABLE)]
+    a = runs.materialize_by_key(Allocation.of(*tables))
+    try:
+        for df in (key_stats(a.usage), bill_per_key(a.bill), audit.audit_key_multiplicity(a.bill)):
+            text = plan_text(df).split("InMemoryRelation")[0]
+            assert "InMemoryTableScan" in text and "hashpartitioning(provider" not in text
+    finally:
+        runs.release(a)

@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from apportion import config as C
-from apportion.operators import metrics, ranking
+from apportion.operators import audit, metrics, ranking
 from apportion.operators.allocation import Allocation, check_reconciled
+from apportion.plans import runs
 from apportion.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -79,6 +80,29 @@ def test_salting_matches_plain_plan_on_real_tables(spark):
     assert pr.keys() == sr.keys() and all(pr[k] == pytest.approx(sr[k]) for k in pr)
 
 
+def test_tables_gathered_by_key_give_the_same_results(spark):
+    folder = data_dir("odd")
+    bill, usage = read_table(spark, folder, "bill_skus"), read_table(spark, folder, "project_sku_usage")
+    plain = Allocation.of(bill, usage)
+    p = emissions_map(plain)
+    pr = {r[0]: tuple(r)[1:] for r in metrics.region_input_share(plain).collect()}
+    for policy in (C.SkewPolicy(), C.SkewPolicy(hot_share=0.0, rows_per_task=50)):
+        a = runs.materialize_by_key(Allocation.of(bill, usage, C.Settings(skew=policy)))
+        try:
+            assert (a.hot is not None) == (policy.rows_per_task == 50)
+            g = emissions_map(a)
+            assert p.keys() == g.keys()
+            assert all(p[k] == pytest.approx(g[k], rel=1e-9, abs=1e-12) for k in p)
+            gr = {r[0]: tuple(r)[1:] for r in metrics.region_input_share(a).collect()}
+            assert pr.keys() == gr.keys() and all(pr[k] == pytest.approx(gr[k]) for k in pr)
+            want = audit.source_audit(plain.bill, plain.usage).first().asDict()
+            got = audit.source_audit(a.bill, a.usage, a.stats, projects=a.projects).first().asDict()
+            assert got == pytest.approx(want)
+            a.check_reconciled()
+        finally:
+            runs.release(a)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     folder = data_dir("sf0.001")
     bill, usage = read_table(spark, folder, "bill_skus"), read_table(spark, folder, "project_sku_usage")
